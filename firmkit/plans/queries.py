@@ -23,6 +23,7 @@ from firmkit.plans import jobs as J
 from firmkit.session import new_run_dir
 from firmkit.sources import result_csv as C
 from firmkit.sources import tables as S
+from firmkit.streaming import jobs as SJ
 
 
 def _keys(spark, base) -> DataFrame:
@@ -373,3 +374,38 @@ def profile_changes(spark, base):
 
 def extraction_fill_rates(spark, base):
     return H.extraction_fill_rates(P.latest_page_facts(S.captured_pages(spark, base)))
+
+
+# --- streaming --------------------------------------------------------------------
+
+def _stream_args(spark, base, name):
+    return S.table_path(base, name), S.read_table(spark, base, name).schema
+
+
+def blocked_captures_hourly(spark, base):
+    """Hourly capture monitor, captures read as a file stream."""
+    out = new_run_dir(spark, "blocked_captures_hourly")
+    SJ.run_hourly_capture_monitor(spark, *_stream_args(spark, base, "captured_pages"), out)
+    return SJ.hourly_capture_table(spark, out)
+
+
+def clean_results_stream(spark, base):
+    """Result files cleaned as they arrive, with running quality counts."""
+    out = new_run_dir(spark, "clean_results_stream")
+    SJ.run_result_cleaner(spark, *_stream_args(spark, base, "result_rows"), out)
+    return SJ.cleaned_rows(spark, out)
+
+
+def enrich_stream(spark, base):
+    """Key lines enriched as they arrive against lookup tables built from the pages."""
+    out = new_run_dir(spark, "enrich_stream")
+    SJ.write_lookup_tables(S.captured_pages(spark, base), f"{out}/lookup")
+    SJ.run_key_enricher(spark, *_stream_args(spark, base, "key_lines"), f"{out}/lookup", out)
+    return SJ.enriched_stream_records(spark, out)
+
+
+def profile_extract_stream(spark, base):
+    """Current record per profile URL, upserted as captures arrive."""
+    out = new_run_dir(spark, "profile_extract_stream")
+    SJ.run_profile_extractor(spark, *_stream_args(spark, base, "captured_pages"), out)
+    return SJ.profile_table(spark, out)
