@@ -9,8 +9,8 @@ profile page -> fields) is two equi-joins here:
 Resolution runs once per distinct key, then the per-key result is joined back
 to every key row, so a key submitted millions of times costs one lookup.
 Pages are parsed once: the newest capture of every URL is reduced to narrow
-facts (:func:`firmkit.operators.pages.latest_page_facts`) and both lookups
-read the same shuffled facts.
+facts (:func:`firmkit.operators.pages.latest_page_facts`), written once to
+the checkpoint folder, and both lookups read them.
 """
 
 from __future__ import annotations
@@ -22,18 +22,21 @@ from firmkit.functions import rules as R
 from firmkit.operators import keys as K
 from firmkit.operators import pages as P
 from firmkit.operators.extract import FIELDS
+from firmkit.session import checkpoint_root
 
 STATUSES = ("ok", "no_search_page", "no_link", "no_profile_page", "parse_error")
 RECORD_COLUMNS = ("pib", *FIELDS)
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
-    """Newest-capture facts of every URL, hash-partitioned by URL.
+    """Newest-capture facts of every URL, written once to the checkpoint folder.
 
-    The explicit partitioning lets both lookups share one exchange, so each
-    page is parsed once per job.
+    Both lookups read the facts; writing the narrow facts once (a reliable
+    checkpoint, not an executor-local one) means each page is parsed once per
+    job and a lost executor does not force a re-parse.
     """
-    return P.latest_page_facts(pages).repartition("url")
+    checkpoint_root(pages.sparkSession)
+    return P.latest_page_facts(pages).checkpoint()
 
 
 def resolve(keys: DataFrame, facts: DataFrame, root: str = R.DIRECTORY_ROOT) -> DataFrame:
