@@ -26,6 +26,10 @@ from firmkit.sources import tables as S
 from firmkit.streaming import jobs as SJ
 
 
+def _pages(spark, base) -> DataFrame:
+    return S.spread(S.captured_pages(spark, base))
+
+
 def _keys(spark, base) -> DataFrame:
     return K.read_keys(S.key_lines(spark, base))
 
@@ -105,31 +109,31 @@ def page_captures_per_url(spark, base):
 
 
 def page_text(spark, base):
-    return P.page_text(S.captured_pages(spark, base))
+    return P.page_text(_pages(spark, base))
 
 
 def page_headings(spark, base):
-    return P.page_headings(S.captured_pages(spark, base))
+    return P.page_headings(_pages(spark, base))
 
 
 def page_blocks(spark, base):
-    return P.page_blocks(S.captured_pages(spark, base))
+    return P.page_blocks(_pages(spark, base))
 
 
 def keyword_blocks(spark, base):
-    return P.keyword_blocks(P.page_blocks(S.captured_pages(spark, base)))
+    return P.keyword_blocks(P.page_blocks(_pages(spark, base)))
 
 
 def local_amount(spark, base):
-    return P.block_amounts(P.page_blocks(S.captured_pages(spark, base)))
+    return P.block_amounts(P.page_blocks(_pages(spark, base)))
 
 
 def page_links(spark, base):
-    return P.page_links(S.captured_pages(spark, base))
+    return P.page_links(_pages(spark, base))
 
 
 def first_profile_link(spark, base):
-    return P.first_profile_links(S.captured_pages(spark, base))
+    return P.first_profile_links(_pages(spark, base))
 
 
 def search_result_counts(spark, base):
@@ -137,43 +141,43 @@ def search_result_counts(spark, base):
 
 
 def company_name(spark, base):
-    return P.company_names(S.captured_pages(spark, base))
+    return P.company_names(_pages(spark, base))
 
 
 def email_candidates(spark, base):
-    return P.email_candidate_lists(S.captured_pages(spark, base))
+    return P.email_candidate_lists(_pages(spark, base))
 
 
 def first_email(spark, base):
-    return P.first_emails(S.captured_pages(spark, base))
+    return P.first_emails(_pages(spark, base))
 
 
 def phone_candidates(spark, base):
-    return P.phone_candidate_lists(S.captured_pages(spark, base))
+    return P.phone_candidate_lists(_pages(spark, base))
 
 
 def first_phone(spark, base):
-    return P.first_phones(S.captured_pages(spark, base))
+    return P.first_phones(_pages(spark, base))
 
 
 def activity_code(spark, base):
-    return P.activity_codes(S.captured_pages(spark, base))
+    return P.activity_codes(_pages(spark, base))
 
 
 def revenue(spark, base):
-    return P.revenues(S.captured_pages(spark, base))
+    return P.revenues(_pages(spark, base))
 
 
 def employee_count(spark, base):
-    return P.employee_counts(S.captured_pages(spark, base))
+    return P.employee_counts(_pages(spark, base))
 
 
 def city(spark, base):
-    return P.cities(S.captured_pages(spark, base))
+    return P.cities(_pages(spark, base))
 
 
 def extract_profiles(spark, base):
-    return P.profile_records(S.captured_pages(spark, base))
+    return P.profile_records(_pages(spark, base))
 
 
 # --- enrichment -------------------------------------------------------------------
@@ -365,11 +369,11 @@ def shared_contact_groups(spark, base):
 # --- history ----------------------------------------------------------------------
 
 def company_history(spark, base):
-    return H.history_from_records(H.capture_records(S.captured_pages(spark, base)))
+    return H.history_from_records(H.capture_records(_pages(spark, base)))
 
 
 def profile_changes(spark, base):
-    return H.profile_changes(H.capture_records(S.captured_pages(spark, base)))
+    return H.profile_changes(H.capture_records(_pages(spark, base)))
 
 
 def extraction_fill_rates(spark, base):
@@ -407,5 +411,6 @@ def enrich_stream(spark, base):
 def profile_extract_stream(spark, base):
     """Current record per profile URL, upserted as captures arrive."""
     out = new_run_dir(spark, "profile_extract_stream")
-    SJ.run_profile_extractor(spark, *_stream_args(spark, base, "captured_pages"), out)
+    cores = spark.sparkContext.defaultParallelism
+    SJ.run_profile_extractor(spark, *_stream_args(spark, base, "captured_pages"), out, parse_partitions=cores * 2)
     return SJ.profile_table(spark, out)

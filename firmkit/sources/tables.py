@@ -28,3 +28,17 @@ def captured_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def result_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "result_rows")
+
+
+def spread(df: DataFrame, key: str = "page_id") -> DataFrame:
+    """Hash-spread a scan that has fewer splits than the session has cores.
+
+    Page parsing is Python work per row, so its parallelism is the number of
+    input partitions. A large table already arrives in many splits and is
+    returned unchanged; a small one (a single row group, say) would parse on
+    one core, so it is spread over all cores by ``key``.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * 2, key)
