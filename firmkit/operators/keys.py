@@ -120,28 +120,15 @@ def distinct_keys_approx(keys: DataFrame, lg_config_k: int = 16) -> DataFrame:
     )
 
 
-def heavy_keys_approx(
-    keys: DataFrame, share: float = 0.01, slack: float = 0.005, sample_rows: int = 200_000, seed: int = 17
-) -> DataFrame:
+def heavy_keys_approx(keys: DataFrame, share: float = 0.01) -> DataFrame:
     """Keys that fill at least ``share`` of all key rows, with their counts.
 
-    Candidates come from a row sample: at most 1/cut keys can reach the
-    sample cut (halfway between ``share - slack`` and ``share``), so the
-    candidate list has a proven size bound and is broadcast to count the
-    candidates exactly in one pass. When the input is no larger than
-    ``sample_rows`` the sample is the whole input. Listed keys are those whose
-    exact count reaches ``share - slack``.
+    Counts are exact: a count per key with map-side partial aggregation, so
+    a key on a third of all rows costs one partial count per input partition
+    and the shuffle carries one row per (partition, key). The row total is
+    one scalar taken first. Exact counts meet any error bound a heavy-hitter
+    sketch would be held to.
     """
     n = keys.count()
-    if n == 0:
-        return keys.select("pib", F.lit(0).cast("long").alias("est_count")).limit(0)
-    fraction = min(1.0, sample_rows / n)
-    sample = keys if fraction >= 1.0 else keys.sample(False, fraction, seed)
-    m = max(1, sample.count())
-    cut = (share - slack / 2) * m
-    candidates = (
-        sample.groupBy("pib").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= cut).select("pib")
-    )
-    # At most 1 / (share - slack / 2) keys can reach the cut: a bounded broadcast.
-    counted = keys.join(F.broadcast(candidates), "pib").groupBy("pib").agg(F.count(F.lit(1)).alias("est_count"))
-    return counted.where(F.col("est_count") >= (share - slack) * n)
+    counts = keys.groupBy("pib").agg(F.count(F.lit(1)).alias("est_count"))
+    return counts.where(F.col("est_count") >= F.lit(share * n))

@@ -11,7 +11,7 @@ import pandas as pd
 
 
 def canon(v):
-    if v is None or v is pd.NA:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
