@@ -32,19 +32,48 @@ def _fields_struct():
     return F.struct(*[F.col(f) for f in FIELDS])
 
 
-def history_from_records(records: DataFrame) -> DataFrame:
-    """Versions per URL: a capture opens one when any field differs from the previous."""
-    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    prev = F.lag(_fields_struct()).over(order)
-    first = F.row_number().over(order) == 1
-    opened = records.withColumn("opens", first | ~prev.eqNullSafe(_fields_struct())).where("opens")
-    vorder = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    return opened.select(
+# Captures are cut into (url, hour) groups; only one group's records are
+# sorted together, so a URL captured very often does not land in one task.
+HISTORY_BUCKET_MICROS = 3_600_000_000
+
+
+def history_from_records(records: DataFrame, bucket_micros: int = HISTORY_BUCKET_MICROS) -> DataFrame:
+    """Versions per URL: a capture opens one when any field differs from the previous.
+
+    Order is (fetched_at, page_id) within a URL. Each capture is compared with
+    the one before it: inside its (url, hour) group by a window, and for the
+    first capture of a group with the last capture of the URL's previous
+    group, taken from a small per-group aggregate. Version numbers and
+    ``valid_to`` cross groups the same way: per-group counts and first
+    opening times, with windows over that small table only.
+    """
+    fields = _fields_struct()
+    r = records.withColumn("b", F.floor(F.unix_micros("fetched_at") / bucket_micros))
+    inside = Window.partitionBy("url", "b").orderBy("fetched_at", "page_id")
+    r = r.withColumn("prev_in", F.lag(fields).over(inside)).withColumn("rn_in", F.row_number().over(inside))
+    last = r.groupBy("url", "b").agg(F.max(F.struct("fetched_at", "page_id", fields.alias("f"))).alias("last"))
+    by_bucket = Window.partitionBy("url").orderBy("b")
+    last = last.select("url", "b", F.lag("last").over(by_bucket)["f"].alias("prev_group"))
+    r = r.join(last, ["url", "b"])
+    starts_group = F.col("rn_in") == 1
+    prev = F.when(starts_group, F.col("prev_group")).otherwise(F.col("prev_in"))
+    first_of_url = starts_group & F.col("prev_group").isNull()
+    opened = r.where(first_of_url | ~prev.eqNullSafe(fields)).select("url", "b", "page_id", "fetched_at", *FIELDS)
+    groups = opened.groupBy("url", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.min("fetched_at").alias("first_open")
+    )
+    before = Window.partitionBy("url").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.select(
+        "url", "b",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
+        F.lead("first_open").over(by_bucket).alias("next_group_open"),
+    )
+    return opened.join(groups, ["url", "b"]).select(
         "url",
-        F.row_number().over(vorder).cast("int").alias("version"),
+        (F.col("offset") + F.row_number().over(inside)).cast("int").alias("version"),
         "page_id",
         F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(vorder).alias("valid_to"),
+        F.coalesce(F.lead("fetched_at").over(inside), F.col("next_group_open")).alias("valid_to"),
         *FIELDS,
     )
 

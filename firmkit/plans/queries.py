@@ -369,7 +369,13 @@ def shared_contact_groups(spark, base):
 # --- history ----------------------------------------------------------------------
 
 def company_history(spark, base):
-    return H.history_from_records(H.capture_records(_pages(spark, base)))
+    """Profile version history, merged into a history table in the run folder."""
+    out = new_run_dir(spark, "company_history")
+    records = H.capture_records(_pages(spark, base))
+    empty_history = H.history_from_records(records.limit(0))
+    history, merged = H.merge_history(empty_history, records.limit(0), records)
+    history.write.parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
 
 
 def profile_changes(spark, base):

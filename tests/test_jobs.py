@@ -219,3 +219,25 @@ def test_history_batches_equal_one_run(spark, base):
     assert_same(history.toPandas(), whole.toPandas())
     h = whole.toPandas()
     assert (h.groupby("url")["version"].apply(lambda v: sorted(v) == list(range(1, len(v) + 1)))).all()
+
+
+def test_history_matches_plain_python(spark, base):
+    pages = S.captured_pages(spark, base)
+    records = H.capture_records(pages)
+    recs = records.toPandas().sort_values(["url", "fetched_at", "page_id"])
+    fields = ["naziv", "email", "telefon", "kd", "prihod", "broj_zaposlenih", "grad"]
+    want = []
+    for url, grp in recs.groupby("url", sort=False):
+        prev = None
+        versions = []
+        for r in grp.itertuples(index=False):
+            vals = tuple(PP.none(getattr(r, f)) for f in fields)
+            if prev is None or vals != prev:
+                versions.append([url, len(versions) + 1, r.page_id, r.fetched_at, None, *vals])
+            prev = vals
+        for a, b in zip(versions, versions[1:]):
+            a[4] = b[3]
+        want.extend(versions)
+    want = pd.DataFrame(want, columns=list(H.HISTORY_COLUMNS))
+    for size in (H.HISTORY_BUCKET_MICROS, 7_200_000_000_000, 60_000_000):
+        assert_same(H.history_from_records(records, size).toPandas(), want)
