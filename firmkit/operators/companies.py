@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firmkit.functions import rules as R
 from firmkit.operators.extract import FIELDS
-from firmkit.session import checkpoint_root
+from firmkit.session import materialize
 
 
 def companies(cleaned_records: DataFrame) -> DataFrame:
@@ -147,10 +147,9 @@ def connected_groups(edges: DataFrame, checkpoint_every: int = 4, max_rounds: in
     contacts. Both steps are aggregates with map-side partial results, so a
     contact shared by a third of all nodes is not gathered in one task. The
     loop runs until no label changes (one count per round); lineage is cut
-    with reliable checkpoints in the session's checkpoint folder.
+    by writing labels to the session's checkpoint folder every few rounds.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint()
+    edges = materialize(edges, "contact_edges")
     labels = edges.select("pib").distinct().withColumn("label", F.col("pib"))
     held = None
     for i in range(max_rounds):
@@ -160,7 +159,7 @@ def connected_groups(edges: DataFrame, checkpoint_every: int = 4, max_rounds: in
             .join(labels, "pib")
             .select("pib", F.least("label", "nlabel").alias("label"), (F.col("nlabel") < F.col("label")).alias("moved"))
         )
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
+        new = materialize(new, "contact_labels") if (i + 1) % checkpoint_every == 0 else new.persist()
         changed = new.where("moved").count()
         if held is not None:
             held.unpersist()

@@ -22,7 +22,7 @@ from firmkit.functions import rules as R
 from firmkit.operators import keys as K
 from firmkit.operators import pages as P
 from firmkit.operators.extract import FIELDS
-from firmkit.session import checkpoint_root
+from firmkit.session import materialize
 
 STATUSES = ("ok", "no_search_page", "no_link", "no_profile_page", "parse_error")
 RECORD_COLUMNS = ("pib", *FIELDS)
@@ -35,8 +35,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
     checkpoint, not an executor-local one) means each page is parsed once per
     job and a lost executor does not force a re-parse.
     """
-    checkpoint_root(pages.sparkSession)
-    return P.latest_page_facts(pages).checkpoint()
+    return materialize(P.latest_page_facts(pages), "page_facts")
 
 
 def resolve(keys: DataFrame, facts: DataFrame, root: str = R.DIRECTORY_ROOT) -> DataFrame:

@@ -20,7 +20,7 @@ from firmkit.operators import keys as K
 from firmkit.operators import pages as P
 from firmkit.operators import results as Q
 from firmkit.plans import jobs as J
-from firmkit.session import new_run_dir
+from firmkit.session import materialize, new_run_dir
 from firmkit.sources import result_csv as C
 from firmkit.sources import tables as S
 from firmkit.streaming import jobs as SJ
@@ -368,10 +368,15 @@ def shared_contact_groups(spark, base):
 
 # --- history ----------------------------------------------------------------------
 
+def _records(spark, base) -> DataFrame:
+    """Narrow capture records, parsed once and checkpointed: the history operators read them several times."""
+    return materialize(H.capture_records(_pages(spark, base)), "capture_records")
+
+
 def company_history(spark, base):
     """Profile version history, merged into a history table in the run folder."""
     out = new_run_dir(spark, "company_history")
-    records = H.capture_records(_pages(spark, base))
+    records = _records(spark, base)
     empty_history = H.history_from_records(records.limit(0))
     history, merged = H.merge_history(empty_history, records.limit(0), records)
     history.write.parquet(f"{out}/history")
@@ -379,7 +384,7 @@ def company_history(spark, base):
 
 
 def profile_changes(spark, base):
-    return H.profile_changes(H.capture_records(_pages(spark, base)))
+    return H.profile_changes(_records(spark, base))
 
 
 def extraction_fill_rates(spark, base):

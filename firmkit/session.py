@@ -64,3 +64,15 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as Parquet in a new run folder and read it back.
+
+    Cuts lineage like a reliable checkpoint, computes the plan exactly once
+    (an RDD checkpoint would compute it a second time to write it), and the
+    copy lives in the shared checkpoint root, so it survives lost executors.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmkit.session import checkpoint_root
+from firmkit.session import materialize
 
 
 def read_key_files(spark: SparkSession, path: str) -> DataFrame:
@@ -27,8 +27,7 @@ def read_key_files(spark: SparkSession, path: str) -> DataFrame:
     )
     # Pin the ids in the shared checkpoint folder: both uses below must see
     # the same ids, even if a task is retried on another executor.
-    checkpoint_root(spark)
-    raw = raw.checkpoint()
+    raw = materialize(raw, "key_file_lines")
     splits = raw.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("n"), F.min("rid").alias("base")
     )

@@ -38,7 +38,8 @@ def spread(df: DataFrame, key: str = "page_id") -> DataFrame:
     returned unchanged; a small one (a single row group, say) would parse on
     one core, so it is spread over all cores by ``key``.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    cores = int(spark.conf.get("spark.default.parallelism", "0")) or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores * 2, key)
