@@ -35,18 +35,26 @@ class EnrichRun:
 
 
 def run_enrichment(
-    spark: SparkSession, key_lines: DataFrame, pages: DataFrame, out_dir: str, root: str = R.DIRECTORY_ROOT
+    spark: SparkSession,
+    key_lines: DataFrame,
+    pages: DataFrame,
+    out_dir: str,
+    root: str = R.DIRECTORY_ROOT,
+    in_key_order: bool = False,
 ) -> EnrichRun:
     """Keys and pages to records (CSV, appended), unresolved keys and counts.
 
-    Records carry ``seq`` first so that input order can be restored; missing
-    fields are empty CSV fields. A failed write raises and fails the job.
+    Records carry ``seq`` first so that input order can be restored; with
+    ``in_key_order`` the part files themselves follow key order (a range-
+    partitioned sort, so no single task orders everything). Missing fields
+    are empty CSV fields. A failed write raises and fails the job.
     """
     outcomes_path = f"{out_dir}/outcomes"
     E.key_outcomes(K.read_keys(key_lines), pages, root).write.mode("errorifexists").parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     records_path = f"{out_dir}/records"
-    C.append_csv(E.enriched_records(outcomes), records_path)
+    records = E.enriched_records(outcomes)
+    C.append_csv(records.orderBy("seq") if in_key_order else records, records_path)
     unresolved_path = f"{out_dir}/unresolved"
     E.unresolved_keys(outcomes).write.mode("errorifexists").parquet(unresolved_path)
     counts = outcomes.agg(F.count_if(F.col("status") == "ok").alias("ok"), F.count(F.lit(1)).alias("total")).first()
