@@ -35,7 +35,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
     checkpoint, not an executor-local one) means each page is parsed once per
     job and a lost executor does not force a re-parse.
     """
-    return materialize(P.latest_page_facts(pages), "page_facts")
+    return materialize(P.latest_page_facts(pages, P.parse_partitions(pages)), "page_facts")
 
 
 def resolve(keys: DataFrame, facts: DataFrame, root: str = R.DIRECTORY_ROOT) -> DataFrame:

@@ -38,15 +38,31 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def latest_page_facts(pages: DataFrame) -> DataFrame:
+def parse_partitions(pages: DataFrame) -> int:
+    """Partitions for a parse after a shuffle: at least two per core, and no
+    fewer than the scan's splits, so the Python stage is never narrower than
+    the input even when adaptive execution would merge small shuffle blocks.
+    """
+    spark = pages.sparkSession
+    cores = int(spark.conf.get("spark.default.parallelism", "0")) or spark.sparkContext.defaultParallelism
+    return max(2 * cores, pages.rdd.getNumPartitions())
+
+
+def latest_page_facts(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Newest capture of each URL reduced to narrow facts after one parse.
 
     Columns: url, page_id, final_url, fetched_at, http_status, html_missing,
-    blocked, profile_link and the seven profile fields.
+    blocked, profile_link and the seven profile fields. With ``partitions``
+    the newest captures are hash-spread into that many partitions before
+    the parse.
     """
     newest = pages.groupBy("url").agg(
         F.max(F.struct("fetched_at", "page_id", "final_url", "http_status", "html")).alias("c")
     ).select("url", "c.*")
+    if partitions:
+        # By page_id, not url: a different key keeps this an explicit
+        # exchange of its own, which adaptive execution does not merge.
+        newest = newest.repartition(partitions, "page_id")
     parsed = with_parsed(newest)
     return parsed.select(
         "url",
