@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmkit.functions import rules as R
-from firmkit.operators import keys as K
 from firmkit.operators import pages as P
 from firmkit.operators.extract import FIELDS
 from firmkit.session import materialize

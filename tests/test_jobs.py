@@ -1,6 +1,5 @@
 """Composed jobs, sinks and the laws the queries promise."""
 
-import datetime as dt
 import math
 import os
 
