@@ -56,6 +56,7 @@ def _companies(spark, base) -> DataFrame:
 # --- keys -------------------------------------------------------------------------
 
 def read_keys(spark, base):
+    """Key lines cleaned (BOM and surrounding white space removed), blank lines dropped, numbered in submission order."""
     return _keys(spark, base).select("seq", "line_id", "batch_name", "line_no", "pib")
 
 
@@ -65,30 +66,37 @@ def invalid_keys(spark, base):
 
 
 def repeated_keys(spark, base):
+    """Keys submitted more than once: line count, file count and first seq."""
     return K.repeated_keys(_keys(spark, base))
 
 
 def search_urls(spark, base):
+    """The directory search URL of every distinct submitted key."""
     return K.search_urls(_keys(spark, base))
 
 
 def keys_submitted_daily(spark, base):
+    """Per UTC submission day: files, keys, distinct keys and keys never seen before."""
     return K.keys_submitted_daily(_keys(spark, base))
 
 
 def new_keys_to_lookup(spark, base):
+    """First submission of each key that neither an earlier line nor an earlier result holds."""
     return K.new_keys_to_lookup(_keys(spark, base), S.result_rows(spark, base))
 
 
 def distinct_keys_approx(spark, base):
+    """Estimated distinct keys per key file and overall (HLL sketches)."""
     return K.distinct_keys_approx(_keys(spark, base))
 
 
 def heavy_keys_approx(spark, base):
+    """Keys on at least one percent of key lines, with their counts."""
     return K.heavy_keys_approx(_keys(spark, base))
 
 
 def key_file_summary(spark, base):
+    """Per key file: lines, blank lines, keys, distinct and invalid keys, blocked searches, resolved keys."""
     kl = S.key_lines(spark, base)
     keys = K.read_keys(kl)
     return E.key_file_summary(kl, keys, E.key_outcomes(keys, S.captured_pages(spark, base)))
@@ -97,86 +105,107 @@ def key_file_summary(spark, base):
 # --- pages ------------------------------------------------------------------------
 
 def latest_pages(spark, base):
+    """The newest capture of every URL, with the number of captures."""
     return P.latest_pages(S.captured_pages(spark, base))
 
 
 def blocked_pages(spark, base):
+    """Captures redirected to the registration page."""
     return P.blocked_pages(S.captured_pages(spark, base))
 
 
 def page_captures_per_url(spark, base):
+    """Per URL: captures, first and last fetch, failures, blocks and late arrivals."""
     return P.page_captures_per_url(S.captured_pages(spark, base))
 
 
 def page_text(spark, base):
+    """Each page flattened to the text the text rules search."""
     return P.page_text(_pages(spark, base))
 
 
 def page_headings(spark, base):
+    """h1/h2/h3 headings of each page in document order."""
     return P.page_headings(_pages(spark, base))
 
 
 def page_blocks(spark, base):
+    """Question-and-answer blocks of each page with their first bold value."""
     return P.page_blocks(_pages(spark, base))
 
 
 def keyword_blocks(spark, base):
+    """Which blocks mention revenue, employees or an address."""
     return P.keyword_blocks(P.page_blocks(_pages(spark, base)))
 
 
 def local_amount(spark, base):
+    """Revenue block values turned from local notation into plain decimals."""
     return P.block_amounts(P.page_blocks(_pages(spark, base)))
 
 
 def page_links(spark, base):
+    """Every link of each page, raw and resolved to an absolute URL."""
     return P.page_links(_pages(spark, base))
 
 
 def first_profile_link(spark, base):
+    """The first profile link on each page."""
     return P.first_profile_links(_pages(spark, base))
 
 
 def search_result_counts(spark, base):
+    """Profile links per current search page, first link and redirect flag."""
     return P.search_result_counts(S.captured_pages(spark, base))
 
 
 def company_name(spark, base):
+    """Company name of each page: the first suitable heading."""
     return P.company_names(_pages(spark, base))
 
 
 def email_candidates(spark, base):
+    """Every email-like string of each page, in order."""
     return P.email_candidate_lists(_pages(spark, base))
 
 
 def first_email(spark, base):
+    """Each page's email: the first candidate that is neither the directory's nor a placeholder."""
     return P.first_emails(_pages(spark, base))
 
 
 def phone_candidates(spark, base):
+    """Phone-like strings of each page: international, then national, then any nine digits."""
     return P.phone_candidate_lists(_pages(spark, base))
 
 
 def first_phone(spark, base):
+    """Each page's phone: the first candidate that is a full number, as printed."""
     return P.first_phones(_pages(spark, base))
 
 
 def activity_code(spark, base):
+    """Each page's four-digit activity code, labelled codes first."""
     return P.activity_codes(_pages(spark, base))
 
 
 def revenue(spark, base):
+    """Each page's revenue from its first revenue block with a number."""
     return P.revenues(_pages(spark, base))
 
 
 def employee_count(spark, base):
+    """Each page's employee count from its first employee block with a short digit run."""
     return P.employee_counts(_pages(spark, base))
 
 
 def city(spark, base):
+    """Each page's city from its first address block naming a listed city."""
     return P.cities(_pages(spark, base))
 
 
 def extract_profiles(spark, base):
+    """The seven company fields of every captured page."""
     return P.profile_records(_pages(spark, base))
 
 
@@ -208,19 +237,23 @@ def enrich_and_clean(spark, base):
 
 
 def run_yield(spark, base):
+    """ok and per-status key counts per key file and in total."""
     kl = S.key_lines(spark, base)
     return E.run_yield(E.key_outcomes(K.read_keys(kl), S.captured_pages(spark, base)), kl)
 
 
 def running_yield(spark, base):
+    """ok keys so far at each ok key, in submission order."""
     return E.running_yield(_outcomes(spark, base))
 
 
 def missing_page_urls(spark, base):
+    """URLs to capture next so that unresolved keys can resolve."""
     return E.missing_page_urls(_outcomes(spark, base))
 
 
 def shared_profile_links(spark, base):
+    """Profile URLs that two or more distinct keys resolve to."""
     return E.shared_profile_links(_outcomes(spark, base))
 
 
@@ -234,6 +267,7 @@ def profile_key_mismatch(spark, base):
 # --- result rows ------------------------------------------------------------------
 
 def quality_audit(spark, base):
+    """Rows and the four formatting-issue counts of result rows, before normalising."""
     return Q.quality_audit(S.result_rows(spark, base))
 
 
@@ -245,10 +279,12 @@ def result_row_issues(spark, base):
 
 
 def result_file_audit(spark, base):
+    """Per result file: rows, distinct rows and the four issue counts."""
     return Q.result_file_audit(S.result_rows(spark, base))
 
 
 def field_coverage(spark, base):
+    """Per result column: filled, empty and missing counts."""
     return Q.field_coverage(S.result_rows(spark, base))
 
 
@@ -260,30 +296,37 @@ def clean_results(spark, base):
 
 
 def preview_clean(spark, base):
+    """The first five cleaned result rows by write time."""
     return Q.preview_clean(Q.clean_results(S.result_rows(spark, base)))
 
 
 def typed_results(spark, base):
+    """Typed revenue and employee count next to the cleaned strings."""
     return Q.typed_results(Q.clean_results(S.result_rows(spark, base)))
 
 
 def pad_tax_id(spark, base):
+    """Each distinct stored tax ID with its repaired eight-character form."""
     return Q.distinct_fixes(S.result_rows(spark, base), "pib", R.pad_tax_id)
 
 
 def repair_phone(spark, base):
+    """Each distinct stored phone with its repaired form."""
     return Q.distinct_fixes(S.result_rows(spark, base), "telefon", R.repair_phone)
 
 
 def repair_code(spark, base):
+    """Each distinct stored activity code with its repaired form."""
     return Q.distinct_fixes(S.result_rows(spark, base), "kd", R.repair_code)
 
 
 def fold_diacritics(spark, base):
+    """Each distinct name, city, email or web value with its ASCII folding."""
     return Q.fold_values(S.result_rows(spark, base))
 
 
 def conflicting_field_values(spark, base):
+    """Companies whose cleaned result rows disagree on a field."""
     return Q.conflicting_field_values(Q.clean_results(S.result_rows(spark, base)))
 
 
@@ -312,6 +355,7 @@ def accumulate_runs(spark, base):
 
 
 def stale_results(spark, base):
+    """Companies whose stored result predates the newest capture of their profile."""
     pages = S.captured_pages(spark, base)
     outcomes = E.key_outcomes(_keys(spark, base), pages)
     newest = pages.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
@@ -319,6 +363,7 @@ def stale_results(spark, base):
 
 
 def reconcile_results(spark, base):
+    """Fields where a fresh cleaned record differs from the stored merged one."""
     fresh = _cleaned_records(spark, base).drop("seq").distinct()
     stored = Q.merge_results_by_pib(S.result_rows(spark, base))
     return Q.reconcile(fresh, stored)
@@ -327,42 +372,52 @@ def reconcile_results(spark, base):
 # --- companies --------------------------------------------------------------------
 
 def companies_per_city(spark, base):
+    """Resolved companies per city."""
     return CO.companies_per_city(_companies(spark, base))
 
 
 def companies_per_activity_code(spark, base):
+    """Per activity code: companies, companies with revenue, total revenue, mean staff."""
     return CO.companies_per_activity_code(_companies(spark, base))
 
 
 def revenue_by_city(spark, base):
+    """Per city: companies with revenue, total and mean revenue."""
     return CO.revenue_by_city(_companies(spark, base))
 
 
 def top_companies_by_revenue(spark, base):
+    """The ten highest-revenue companies of each city."""
     return CO.top_companies_by_revenue(_companies(spark, base))
 
 
 def revenue_per_employee_by_code(spark, base):
+    """Revenue per employee for each activity code."""
     return CO.revenue_per_employee_by_code(_companies(spark, base))
 
 
 def code_division_city_rollup(spark, base):
+    """Companies per activity division and city, with division subtotals and a total."""
     return CO.code_division_city_rollup(_companies(spark, base))
 
 
 def email_domains(spark, base):
+    """Resolved companies per email domain."""
     return CO.email_domains(_companies(spark, base))
 
 
 def revenue_quantiles_approx(spark, base):
+    """Approximate revenue quartiles and 90th percentile per city."""
     return CO.revenue_quantiles_approx(_companies(spark, base))
 
 
 def same_name_companies(spark, base):
+    """Names (folded) held by several tax IDs."""
     return CO.same_name_companies(_companies(spark, base))
 
 
 def shared_contact_groups(spark, base):
+    """Groups of companies linked through shared emails or phones."""
     return CO.shared_contact_groups(_companies(spark, base))
 
 
@@ -384,10 +439,12 @@ def company_history(spark, base):
 
 
 def profile_changes(spark, base):
+    """Fields that changed between the two newest captures of each profile."""
     return H.profile_changes(_records(spark, base))
 
 
 def extraction_fill_rates(spark, base):
+    """How often each field is found on the current profile pages."""
     return H.extraction_fill_rates(P.latest_page_facts(S.captured_pages(spark, base)))
 
 
