@@ -240,3 +240,22 @@ def test_history_matches_plain_python(spark, base):
     want = pd.DataFrame(want, columns=list(H.HISTORY_COLUMNS))
     for size in (H.HISTORY_BUCKET_MICROS, 7_200_000_000_000, 60_000_000):
         assert_same(H.history_from_records(records, size).toPandas(), want)
+
+
+def test_capture_stats_do_not_depend_on_range_size(spark, base):
+    from firmkit.operators import pages as P
+
+    pages = S.captured_pages(spark, base)
+    assert_same(P.page_captures_per_url(pages, bucket_ids=7).toPandas(),
+                P.page_captures_per_url(pages).toPandas())
+
+
+def test_enrichment_does_not_depend_on_partitioning(spark, base):
+    kl, pages = S.key_lines(spark, base), S.captured_pages(spark, base)
+    want = E.enriched_records(E.key_outcomes(K.read_keys(kl), pages)).toPandas()
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        got = E.enriched_records(E.key_outcomes(K.read_keys(kl.repartition(5), 2), pages.repartition(7))).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert_same(got, want)
