@@ -48,6 +48,8 @@ VOID_TAGS = frozenset(
 HIDDEN_TEXT_TAGS = frozenset(("script", "style"))
 KEEP_SPACE_TAGS = frozenset(("pre", "textarea"))
 ASCII_SPACE = " \n\t\x0c\r"
+# Elements whose attributes a rule reads.
+ATTR_TAGS = frozenset(("div", "span", "a"))
 
 PARSED_TYPE = T.StructType(
     [
@@ -120,7 +122,7 @@ class PageReader(HTMLParser):
         self.pending = []
         if self.hidden:
             return
-        if not self.keep_space and all(c in ASCII_SPACE for c in data):
+        if not self.keep_space and not data.strip(ASCII_SPACE):
             data = "\n" if "\n" in data else " "
         self.pieces.append(data)
         self.size += len(data)
@@ -138,7 +140,11 @@ class PageReader(HTMLParser):
         self.flush()
 
     def unknown_decl(self, data):
+        # A CDATA section's content is text; other declarations are not.
         self.flush()
+        if data.upper().startswith("CDATA["):
+            self.pending.append(data[6:])
+            self.flush()
 
     # elements -------------------------------------------------------------
     def handle_starttag(self, tag, attrs):
@@ -153,8 +159,9 @@ class PageReader(HTMLParser):
     def _open(self, tag, attr_list):
         self.flush()
         attrs = {}
-        for key, value in attr_list:
-            attrs[key] = "" if value is None else value
+        if tag in ATTR_TAGS:
+            for key, value in attr_list:
+                attrs[key] = "" if value is None else value
         el = _Element(tag, self.size)
         self.stack.append(el)
         if tag in HIDDEN_TEXT_TAGS:

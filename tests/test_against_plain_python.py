@@ -81,3 +81,28 @@ def test_key_status_and_records(tables):
                 assert PP.none(out.loc[i, f]) == v, (w["seq"], f)
     assert set(out["status"]) <= set(E.STATUSES)
     assert (out["status"] == "ok").any(), "no key resolved: the check would be empty"
+
+
+def test_page_views(tables):
+    _, _, pages, _, pages_pd = tables
+    rows = [r._asdict() for r in pages_pd.drop_duplicates("page_id").itertuples(index=False)]
+    parsed = {r["page_id"]: PP.parse_row(r) for r in rows}
+    text = dict(_pdf(P.page_text(pages)).itertuples(index=False))
+    assert {k: PP.none(v) for k, v in text.items()} == {k: (None if p is None else p["text"]) for k, p in parsed.items()}
+    want_h = sorted((k, i + 1, h["level"], h["text"].strip()) for k, p in parsed.items() if p for i, h in enumerate(p["headings"]))
+    got_h = sorted(map(tuple, _pdf(P.page_headings(pages)).itertuples(index=False)))
+    assert got_h == want_h
+    want_b = sorted((k, i + 1, b["text"], b["bold"]) for k, p in parsed.items() if p for i, b in enumerate(p["blocks"]))
+    got_b = sorted((a, b, c, PP.none(d)) for a, b, c, d in _pdf(P.page_blocks(pages)).itertuples(index=False))
+    assert got_b == want_b
+    want_l = sorted((k, i + 1, l["href"], l["url"]) for k, p in parsed.items() if p for i, l in enumerate(p["links"]))
+    got_l = sorted(map(tuple, _pdf(P.page_links(pages)).itertuples(index=False)))
+    assert got_l == want_l
+    emails = {k: list(v) for k, v in _pdf(P.email_candidate_lists(pages)).itertuples(index=False)}
+    phones = {k: list(v) for k, v in _pdf(P.phone_candidate_lists(pages)).itertuples(index=False)}
+    for k, p in parsed.items():
+        if p is None:
+            assert k not in emails
+            continue
+        assert emails[k] == PP.EMAIL.findall(p["text"])
+        assert phones[k] == PP.phone_candidates(p["text"])
