@@ -142,9 +142,9 @@ def contact_edges(comp: DataFrame) -> DataFrame:
 def connected_groups(edges: DataFrame, checkpoint_every: int = 4, max_rounds: int = 100) -> DataFrame:
     """Connected components of a node-contact graph: (pib, group_id = min pib).
 
-    Min-label propagation through contacts: each round a contact takes the
-    smallest label of its nodes and each node the smallest label of its
-    contacts. Both steps are aggregates with map-side partial results, so a
+    Min-label propagation through contacts with pointer jumping: each round a
+    contact takes the smallest label of its nodes, each node the smallest
+    label of its contacts, and then the label of that label. Both steps are aggregates with map-side partial results, so a
     contact shared by a third of all nodes is not gathered in one task. The
     loop runs until no label changes (one count per round); lineage is cut
     by writing labels to the session's checkpoint folder every few rounds.
@@ -154,10 +154,18 @@ def connected_groups(edges: DataFrame, checkpoint_every: int = 4, max_rounds: in
     held = None
     for i in range(max_rounds):
         by_contact = edges.join(labels, "pib").groupBy("contact").agg(F.min("label").alias("clabel"))
-        new = (
+        step = (
             edges.join(by_contact, "contact").groupBy("pib").agg(F.min("clabel").alias("nlabel"))
             .join(labels, "pib")
-            .select("pib", F.least("label", "nlabel").alias("label"), (F.col("nlabel") < F.col("label")).alias("moved"))
+            .select("pib", "label", F.least("label", "nlabel").alias("stepped"))
+        )
+        # Pointer jumping: a node also takes the label of its new label, which
+        # halves label chains each round.
+        jump = step.select(F.col("pib").alias("stepped"), F.col("stepped").alias("jumped"))
+        new = step.join(jump, "stepped", "left").select(
+            "pib",
+            F.least("stepped", F.coalesce("jumped", "stepped")).alias("label"),
+            (F.least("stepped", F.coalesce("jumped", "stepped")) < F.col("label")).alias("moved"),
         )
         new = materialize(new, "contact_labels") if (i + 1) % checkpoint_every == 0 else new.persist()
         changed = new.where("moved").count()
@@ -166,8 +174,8 @@ def connected_groups(edges: DataFrame, checkpoint_every: int = 4, max_rounds: in
         held = new
         labels = new.select("pib", "label")
         if changed == 0:
-            break
-    return labels.select("pib", F.col("label").alias("group_id"))
+            return labels.select("pib", F.col("label").alias("group_id"))
+    raise RuntimeError(f"connected groups did not settle in {max_rounds} rounds")
 
 
 def shared_contact_groups(comp: DataFrame) -> DataFrame:

@@ -259,3 +259,15 @@ def test_enrichment_does_not_depend_on_partitioning(spark, base):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert_same(got, want)
+
+
+def test_connected_groups_long_chain(spark):
+    # A chain of 300 made-up companies, each sharing one contact with the next,
+    # smallest id at the far end: plain propagation would need ~300 rounds.
+    n = 300
+    rows = [(f"{n - i:05d}", f"c{i}") for i in range(n)] + [(f"{n - i:05d}", f"c{i + 1}") for i in range(n)]
+    rows += [("99999", "lonely")]
+    edges = spark.createDataFrame(rows, "pib string, contact string")
+    got = dict(map(tuple, CO.connected_groups(edges, max_rounds=40).collect()))
+    assert {k: v for k, v in got.items() if k != "99999"} == {f"{n - i:05d}": "00001" for i in range(n)}
+    assert got["99999"] == "99999"
