@@ -445,7 +445,8 @@ def profile_changes(spark, base):
 
 def extraction_fill_rates(spark, base):
     """How often each field is found on the current profile pages."""
-    return H.extraction_fill_rates(P.latest_page_facts(S.captured_pages(spark, base)))
+    pages = S.captured_pages(spark, base)
+    return H.extraction_fill_rates(P.latest_page_facts(pages, P.parse_partitions(pages)))
 
 
 # --- streaming --------------------------------------------------------------------
