@@ -109,6 +109,12 @@ def latest_pages(spark, base):
     return P.latest_pages(S.captured_pages(spark, base))
 
 
+def page_facts(spark, base):
+    """Newest capture of every URL with its first profile link, block flag and seven fields."""
+    pages = S.captured_pages(spark, base)
+    return P.latest_page_facts(pages, P.parse_partitions(pages))
+
+
 def blocked_pages(spark, base):
     """Captures redirected to the registration page."""
     return P.blocked_pages(S.captured_pages(spark, base))

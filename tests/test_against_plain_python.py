@@ -106,3 +106,20 @@ def test_page_views(tables):
             continue
         assert emails[k] == PP.EMAIL.findall(p["text"])
         assert phones[k] == PP.phone_candidates(p["text"])
+
+
+def test_page_facts(tables):
+    _, _, pages, _, pages_pd = tables
+    got = _pdf(P.latest_page_facts(pages, 4)).set_index("url")
+    lat = PP.latest(pages_pd)
+    assert sorted(got.index) == sorted(lat.index)
+    for url, row in lat.iterrows():
+        g = got.loc[url]
+        assert g["page_id"] == row["page_id"]
+        assert bool(g["html_missing"]) == (PP.none(row["html"]) is None)
+        assert bool(g["blocked"]) == (PP.none(row["final_url"]) is not None and "registracija" in row["final_url"])
+        parsed = None if PP.none(row["html"]) is None else PP.parse_page(row["html"], PP.none(row["final_url"]) or url)
+        assert PP.none(g["profile_link"]) == (None if parsed is None else PP.first_link(parsed))
+        if parsed is not None:
+            for f, v in PP.fields(parsed).items():
+                assert PP.none(g[f]) == v, (url, f)
