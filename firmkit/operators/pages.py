@@ -269,3 +269,26 @@ def employee_counts(pages: DataFrame) -> DataFrame:
 
 def cities(pages: DataFrame) -> DataFrame:
     return _per_page(pages, X.city("parsed.blocks").alias("grad"))
+
+
+def capture_health_daily(pages: DataFrame) -> DataFrame:
+    """Per UTC fetch day and URL kind (search, profile, other): captures, blocked,
+    failed and the blocked share, to watch how often the directory refuses us.
+
+    Copies of a page_id count once (a narrow distinct before the aggregate).
+    """
+    kind = (
+        F.when(F.col("url").contains(R.SEARCH_PATH), F.lit("search"))
+        .when(F.col("url").contains(R.PROFILE_MARKER), F.lit("profile"))
+        .otherwise(F.lit("other"))
+    )
+    day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
+    caps = pages.select(
+        "page_id", day.alias("day"), kind.alias("kind"),
+        R.is_blocked("final_url").alias("blocked"), F.col("html").isNull().alias("failed"),
+    ).dropDuplicates(["page_id"])
+    return caps.groupBy("day", "kind").agg(
+        F.count(F.lit(1)).alias("n_captures"),
+        F.count_if("blocked").alias("n_blocked"),
+        F.count_if("failed").alias("n_failed"),
+    ).withColumn("blocked_share", (F.col("n_blocked") / F.col("n_captures")).cast("double"))

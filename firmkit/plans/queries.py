@@ -120,6 +120,11 @@ def blocked_pages(spark, base):
     return P.blocked_pages(S.captured_pages(spark, base))
 
 
+def capture_health_daily(spark, base):
+    """Per fetch day and URL kind: captures, blocked, failed and blocked share."""
+    return P.capture_health_daily(S.captured_pages(spark, base))
+
+
 def page_captures_per_url(spark, base):
     """Per URL: captures, first and last fetch, failures, blocks and late arrivals."""
     return P.page_captures_per_url(S.captured_pages(spark, base))
