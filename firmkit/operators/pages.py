@@ -2,7 +2,10 @@
 
 Pages are the heavy input (whole HTML documents). Every operator here either
 works on narrow columns only, or parses each page exactly once and reduces it
-to narrow columns before any shuffle that does not also shrink the data.
+to narrow columns right after the parse. Html crosses a shuffle only where
+that shrinks the work (newest capture per URL, partially aggregated first) or
+spreads the parse over more cores: shipping a ~3 KB page costs far less than
+parsing it (~1 ms of Python).
 """
 
 from __future__ import annotations
@@ -54,7 +57,7 @@ def latest_page_facts(pages: DataFrame, partitions: int | None = None) -> DataFr
     Columns: url, page_id, final_url, fetched_at, http_status, html_missing,
     blocked, profile_link and the seven profile fields. With ``partitions``
     the newest captures are hash-spread into that many partitions before
-    the parse.
+    the parse (see :func:`parse_partitions`).
     """
     newest = pages.groupBy("url").agg(
         F.max(F.struct("fetched_at", "page_id", "final_url", "http_status", "html")).alias("c")
