@@ -123,3 +123,28 @@ def extraction_fill_rates(facts: DataFrame) -> DataFrame:
         "field", "n_pages", "n_found",
         F.when(F.col("n_pages") > 0, F.col("n_found") / F.col("n_pages")).cast("double").alias("found_share"),
     )
+
+
+CONTACT_FIELDS = ("email", "telefon")
+
+
+def contact_changes(history: DataFrame, fields=CONTACT_FIELDS) -> DataFrame:
+    """Versions whose email or phone differs from the version before.
+
+    Consecutive versions are paired with an equi-join on (url, version - 1),
+    so no task orders all versions of a URL. One row per changed field: url,
+    version, changed_at (the new version's valid_from), field, old and new
+    value.
+    """
+    new = history.select("url", "version", F.col("valid_from").alias("changed_at"),
+                         *[F.col(f).alias(f"n_{f}") for f in fields])
+    old = history.select("url", (F.col("version") + 1).alias("version"), *[F.col(f).alias(f"o_{f}") for f in fields])
+    pair = new.join(old, ["url", "version"])
+    diffs = F.array(*[
+        F.when(~F.col(f"o_{f}").eqNullSafe(F.col(f"n_{f}")),
+               F.struct(F.lit(f).alias("field"), F.col(f"o_{f}").alias("old_value"), F.col(f"n_{f}").alias("new_value")))
+        for f in fields
+    ])
+    return pair.select("url", "version", "changed_at", F.explode(F.array_compact(diffs)).alias("d")).select(
+        "url", "version", "changed_at", "d.field", "d.old_value", "d.new_value"
+    )

@@ -449,6 +449,11 @@ def company_history(spark, base):
     return spark.read.parquet(f"{out}/history")
 
 
+def profile_contact_changes(spark, base):
+    """Profile versions whose email or phone changed from the version before."""
+    return H.contact_changes(H.history_from_records(_records(spark, base)))
+
+
 def profile_changes(spark, base):
     """Fields that changed between the two newest captures of each profile."""
     return H.profile_changes(_records(spark, base))

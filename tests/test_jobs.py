@@ -271,3 +271,18 @@ def test_connected_groups_long_chain(spark):
     got = dict(map(tuple, CO.connected_groups(edges, max_rounds=40).collect()))
     assert {k: v for k, v in got.items() if k != "99999"} == {f"{n - i:05d}": "00001" for i in range(n)}
     assert got["99999"] == "99999"
+
+
+def test_contact_changes_match_history(spark, base):
+    history = H.history_from_records(H.capture_records(S.captured_pages(spark, base))).toPandas()
+    got = H.contact_changes(spark.createDataFrame(history)).toPandas()
+    want = []
+    for url, grp in history.sort_values("version").groupby("url"):
+        rows = grp.to_dict("records")
+        for a, b in zip(rows, rows[1:]):
+            for f in ("email", "telefon"):
+                if PP.none(a[f]) != PP.none(b[f]):
+                    want.append((url, b["version"], b["valid_from"], f, PP.none(a[f]), PP.none(b[f])))
+    want = pd.DataFrame(want, columns=["url", "version", "changed_at", "field", "old_value", "new_value"])
+    assert len(want) > 0
+    assert_same(got, want)
