@@ -51,6 +51,7 @@ def resolve(keys: DataFrame, facts: DataFrame, root: str = R.DIRECTORY_ROOT) ->
         F.col("url").alias("profile_link"),
         F.lit(True).alias("profile_found"),
         F.col("html_missing").alias("profile_missing"),
+        F.col("fetched_at").alias("profile_fetched_at"),
         *[F.col(f) for f in FIELDS],
     )
     step = wanted.join(search, "search_url", "left")
@@ -73,6 +74,7 @@ def resolve(keys: DataFrame, facts: DataFrame, root: str = R.DIRECTORY_ROOT) ->
         status.alias("status"),
         F.col("profile_link").alias("profile_url"),
         F.coalesce("blocked", F.lit(False)).alias("blocked"),
+        F.when(ok, F.col("profile_fetched_at")).alias("profile_fetched_at"),
         *[F.when(ok, F.col(f)).alias(f) for f in FIELDS],
     )
 
@@ -210,3 +212,14 @@ def key_file_summary(key_lines: DataFrame, keys: DataFrame, outcomes: DataFrame)
         (F.col("n_lines") - F.coalesce("n_keys", zero)).alias("n_blank"),
         *[F.coalesce(c, zero).alias(c) for c in ["n_keys", "n_distinct", "n_invalid", "n_blocked", "n_ok"]],
     )
+
+
+def record_capture_lag(outcomes: DataFrame) -> DataFrame:
+    """Per ok key: when it was submitted, when its profile capture was fetched,
+    and the lag in hours (negative when the page was captured before the key
+    arrived), to see how fresh the records handed back are.
+    """
+    lag = (F.unix_micros("profile_fetched_at") - F.unix_micros("submitted_at")) / 3_600_000_000
+    return outcomes.where(F.col("status") == "ok").select(
+        "seq", "pib", "submitted_at", "profile_fetched_at", lag.cast("double").alias("lag_hours")
+    )

@@ -258,6 +258,11 @@ def running_yield(spark, base):
     return E.running_yield(_outcomes(spark, base))
 
 
+def record_capture_lag(spark, base):
+    """Per ok key: submission time, profile fetch time and the lag in hours."""
+    return E.record_capture_lag(_outcomes(spark, base))
+
+
 def missing_page_urls(spark, base):
     """URLs to capture next so that unresolved keys can resolve."""
     return E.missing_page_urls(_outcomes(spark, base))

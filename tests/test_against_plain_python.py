@@ -123,3 +123,17 @@ def test_page_facts(tables):
         if parsed is not None:
             for f, v in PP.fields(parsed).items():
                 assert PP.none(g[f]) == v, (url, f)
+
+
+def test_record_capture_lag(tables):
+    _, kl, pages, kl_pd, pages_pd = tables
+    got = _pdf(E.record_capture_lag(E.key_outcomes(K.read_keys(kl), pages))).set_index("seq")
+    status = PP.key_status(kl_pd, pages_pd)
+    keys = PP.read_keys(kl_pd).set_index("seq")
+    lat = PP.latest(pages_pd)
+    ok = status[status["status"] == "ok"]
+    assert sorted(got.index) == sorted(ok["seq"])
+    for r in ok.itertuples():
+        fetched = lat.loc[r.profile_url, "fetched_at"]
+        hours = (fetched - keys.loc[r.seq, "submitted_at"]).total_seconds() / 3600
+        assert abs(got.loc[r.seq, "lag_hours"] - hours) < 1e-6
