@@ -8,9 +8,11 @@ profile page -> fields) is two equi-joins here:
 
 Resolution runs once per distinct key, then the per-key result is joined back
 to every key row, so a key submitted millions of times costs one lookup.
-Pages are parsed once: the newest capture of every URL is reduced to narrow
-facts (:func:`firmkit.operators.pages.latest_page_facts`), written once to
-the checkpoint folder, and both lookups read them.
+Only the pages a lookup needs are parsed, each once: the wanted search URLs
+cut the captures before the newest capture is chosen and parsed, and the
+profile URLs named by those search pages cut them again for the second
+lookup; both fact tables are narrow and written once to the checkpoint
+folder.
 """
 
 from __future__ import annotations
@@ -27,27 +29,31 @@ STATUSES = ("ok", "no_search_page", "no_link", "no_profile_page", "parse_error")
 RECORD_COLUMNS = ("pib", *FIELDS)
 
 
-def page_facts(pages: DataFrame) -> DataFrame:
-    """Newest-capture facts of every URL, written once to the checkpoint folder.
+def page_facts(pages: DataFrame, urls: DataFrame | None = None, job: str = "page_facts") -> DataFrame:
+    """Newest-capture facts of the given URLs (all URLs without ``urls``),
+    written once to the checkpoint folder.
 
-    Both lookups read the facts; writing the narrow facts once (a reliable
-    checkpoint, not an executor-local one) means each page is parsed once per
-    job and a lost executor does not force a re-parse.
+    Captures are cut to the wanted URLs before the newest capture is chosen
+    and parsed, so the work follows the keys being looked up rather than the
+    size of the page archive. The semi-join is planned at run time: a small
+    URL list is broadcast, a large one is joined by shuffle. Writing the
+    narrow facts once (a reliable copy, not an executor-local one) means each
+    page is parsed once per job.
     """
-    return materialize(P.latest_page_facts(pages, P.parse_partitions(pages)), "page_facts")
+    wanted = pages if urls is None else pages.join(urls, "url", "left_semi")
+    return materialize(P.latest_page_facts(wanted, P.parse_partitions(pages)), job)
 
 
-def resolve(keys: DataFrame, facts: DataFrame, root: str = R.DIRECTORY_ROOT) -> DataFrame:
-    """Status, profile link, block flag and fields per distinct key."""
-    wanted = keys.select("pib").distinct().withColumn("search_url", R.search_url("pib", root))
-    search = facts.select(
+def resolve(wanted: DataFrame, search_facts: DataFrame, profile_facts: DataFrame) -> DataFrame:
+    """Status, profile link, block flag and fields per distinct key (pib, search_url)."""
+    search = search_facts.select(
         F.col("url").alias("search_url"),
         F.lit(True).alias("search_found"),
         F.col("html_missing").alias("search_missing"),
         F.col("blocked"),
         F.col("profile_link"),
     )
-    profile = facts.select(
+    profile = profile_facts.select(
         F.col("url").alias("profile_link"),
         F.lit(True).alias("profile_found"),
         F.col("html_missing").alias("profile_missing"),
@@ -80,9 +86,21 @@ def resolve(keys: DataFrame, facts: DataFrame, root: str = R.DIRECTORY_ROOT) ->
 
 
 def key_outcomes(keys: DataFrame, pages: DataFrame, root: str = R.DIRECTORY_ROOT) -> DataFrame:
-    """Every key row with its lookup outcome and, when ok, its fields."""
-    resolved = resolve(keys, page_facts(pages), root)
-    return keys.join(resolved, "pib", "left")
+    """Every key row with its lookup outcome and, when ok, its fields.
+
+    Three narrow tables are written once: the distinct keys with their search
+    URLs, the facts of those search pages, and the facts of the profile pages
+    their first links name.
+    """
+    wanted = materialize(
+        keys.select("pib").distinct().withColumn("search_url", R.search_url("pib", root)), "wanted_keys"
+    )
+    search_facts = page_facts(pages, wanted.select(F.col("search_url").alias("url")).distinct(), "search_facts")
+    links = search_facts.where(~F.col("html_missing") & F.col("profile_link").isNotNull()).select(
+        F.col("profile_link").alias("url")
+    ).distinct()
+    profile_facts = page_facts(pages, links, "profile_facts")
+    return keys.join(resolve(wanted, search_facts, profile_facts), "pib", "left")
 
 
 def key_status(outcomes: DataFrame) -> DataFrame:
