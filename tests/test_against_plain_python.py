@@ -137,3 +137,20 @@ def test_record_capture_lag(tables):
         fetched = lat.loc[r.profile_url, "fetched_at"]
         hours = (fetched - keys.loc[r.seq, "submitted_at"]).total_seconds() / 3600
         assert abs(got.loc[r.seq, "lag_hours"] - hours) < 1e-6
+
+
+def test_profile_key_mismatch(tables):
+    import re
+
+    _, kl, pages, kl_pd, pages_pd = tables
+    got = _pdf(E.profile_key_mismatch(E.key_outcomes(K.read_keys(kl), pages), pages)).set_index("seq")
+    status = PP.key_status(kl_pd, pages_pd)
+    lat = PP.latest(pages_pd)
+    want = {}
+    for r in status[status["status"] == "ok"].itertuples():
+        row = lat.loc[r.profile_url]
+        text = PP.parse_page(row["html"], PP.none(row["final_url"]) or r.profile_url)["text"]
+        if r.pib not in text:
+            m = re.search(r"PIB:?[ \t\n\r\f\v]*(?<![0-9])([0-9]{8})(?![0-9])", text)
+            want[r.seq] = (r.pib, r.profile_url, m.group(1) if m else None)
+    assert {k: (v.pib, v.profile_url, PP.none(v.shown_pib)) for k, v in got.iterrows()} == want
