@@ -154,3 +154,36 @@ def test_profile_key_mismatch(tables):
             m = re.search(r"PIB:?[ \t\n\r\f\v]*(?<![0-9])([0-9]{8})(?![0-9])", text)
             want[r.seq] = (r.pib, r.profile_url, m.group(1) if m else None)
     assert {k: (v.pib, v.profile_url, PP.none(v.shown_pib)) for k, v in got.iterrows()} == want
+
+
+def test_missing_urls_and_shared_links(tables):
+    _, kl, pages, kl_pd, pages_pd = tables
+    outcomes = E.key_outcomes(K.read_keys(kl), pages)
+    status = PP.key_status(kl_pd, pages_pd)
+    need = {}
+    for r in status.itertuples():
+        search = PP.ROOT + "/pretraga?n=" + r.pib
+        reason = url = None
+        if r.status == "no_search_page":
+            reason, url = "missing_search", search
+        elif r.status == "no_link" and r.blocked:
+            reason, url = "blocked_search", search
+        elif r.status == "parse_error" and r.profile_url is None:
+            reason, url = "failed_search", search
+        elif r.status == "no_profile_page":
+            reason, url = "missing_profile", r.profile_url
+        elif r.status == "parse_error":
+            reason, url = "failed_profile", r.profile_url
+        if url is not None:
+            reasons, n, first = need.get(url, (set(), 0, None))
+            need[url] = (reasons | {reason}, n + 1, r.seq if first is None else min(first, r.seq))
+    want = {u: (min(rs), n, f) for u, (rs, n, f) in need.items()}
+    got = {r.url: (r.reason, r.n_keys, r.first_seq) for r in _pdf(E.missing_page_urls(outcomes)).itertuples()}
+    assert got == want
+    by_url = {}
+    for r in status.itertuples():
+        if r.profile_url is not None:
+            by_url.setdefault(r.profile_url, set()).add(r.pib)
+    want_shared = {u: sorted(p) for u, p in by_url.items() if len(p) >= 2}
+    got_shared = {r.profile_url: list(r.pibs) for r in _pdf(E.shared_profile_links(outcomes)).itertuples()}
+    assert got_shared == want_shared
