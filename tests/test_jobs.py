@@ -286,3 +286,55 @@ def test_contact_changes_match_history(spark, base):
     want = pd.DataFrame(want, columns=["url", "version", "changed_at", "field", "old_value", "new_value"])
     assert len(want) > 0
     assert_same(got, want)
+
+
+def test_company_aggregates_match_pandas(spark, base):
+    import decimal
+
+    comp_df = q._companies(spark, base)
+    comp = comp_df.toPandas()
+    comp = comp.astype(object).where(comp.notna(), None)
+
+    def by(col):
+        return comp.groupby(comp[col].fillna("<null>"))
+
+    got = {r.grad or "<null>": r.n_companies for r in CO.companies_per_city(comp_df).collect()}
+    assert got == by("grad").size().to_dict()
+
+    got = {r.kd or "<null>": (r.n_companies, r.n_with_revenue, r.total_revenue, r.avg_employees)
+           for r in CO.companies_per_activity_code(comp_df).collect()}
+    for kd, grp in by("kd"):
+        revs = [v for v in grp["prihod_num"] if v is not None]
+        emps = [v for v in grp["employees_num"] if v is not None]
+        want = (len(grp), len(revs), sum(revs, decimal.Decimal(0)) if revs else None,
+                sum(emps) / len(emps) if emps else None)
+        g = got[kd]
+        assert g[:3] == want[:3] and (g[3] is None) == (want[3] is None)
+        assert g[3] is None or abs(g[3] - want[3]) < 1e-9
+
+    got = {r.domain: r.n_companies for r in CO.email_domains(comp_df).collect()}
+    want = {}
+    for e in comp["email"]:
+        if e is not None:
+            d = e.rsplit("@", 1)[-1].lower()
+            want[d] = want.get(d, 0) + 1
+    assert got == want
+
+    got = {r.kd: (r.n_companies, r.revenue_per_employee) for r in CO.revenue_per_employee_by_code(comp_df).collect()}
+    sel = comp[comp["kd"].notna() & comp["prihod_num"].notna() & comp["employees_num"].map(lambda v: v is not None and v > 0)]
+    for kd, grp in sel.groupby("kd"):
+        rpe = float(sum(grp["prihod_num"])) / float(sum(grp["employees_num"]))
+        assert got[kd][0] == len(grp) and abs(got[kd][1] - rpe) < 1e-6 * max(1, rpe)
+    assert len(got) == sel["kd"].nunique()
+
+    def key(name):
+        folded = name.translate(str.maketrans("šŠčČćĆžŽ", "sScCcCzZ")).replace("đ", "dj").replace("Đ", "Dj")
+        return " ".join(folded.lower().split())
+
+    names = {}
+    for p, n in zip(comp["pib"], comp["naziv"]):
+        if n is not None:
+            names.setdefault(key(n), set()).add(p)
+    want = {k: sorted(v) for k, v in names.items() if len(v) >= 2}
+    got = {r.name_key: list(r.pibs) for r in CO.same_name_companies(comp_df).collect()}
+    assert got == want
