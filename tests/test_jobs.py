@@ -338,3 +338,54 @@ def test_company_aggregates_match_pandas(spark, base):
     want = {k: sorted(v) for k, v in names.items() if len(v) >= 2}
     got = {r.name_key: list(r.pibs) for r in CO.same_name_companies(comp_df).collect()}
     assert got == want
+
+
+def test_profile_changes_match_pandas(spark, base):
+    records = H.capture_records(S.captured_pages(spark, base))
+    recs = records.toPandas()
+    recs = recs.astype(object).where(recs.notna(), None)
+    fields = ["naziv", "email", "telefon", "kd", "prihod", "broj_zaposlenih", "grad"]
+    want = set()
+    for url, grp in recs.groupby("url"):
+        if len(grp) < 2:
+            continue
+        g = grp.sort_values(["fetched_at", "page_id"]).to_dict("records")
+        old, new = g[-2], g[-1]
+        for f in fields:
+            if old[f] != new[f]:
+                want.add((url, f, old[f], new[f], old["page_id"], new["page_id"]))
+    got = {tuple(r) for r in H.profile_changes(records).collect()}
+    assert got == want and len(want) > 0
+
+
+def test_merge_by_pib_matches_pandas(spark, base):
+    rows = S.result_rows(spark, base)
+    cleaned = Q.clean_results(rows).toPandas()
+    cleaned = cleaned.astype(object).where(cleaned.notna(), None)
+    got = Q.merge_results_by_pib(rows).toPandas().set_index("pib")
+    cols = ["naziv", "email", "telefon", "kd", "prihod", "broj_zaposlenih", "grad", "web"]
+    kept = cleaned[cleaned["pib"].map(lambda p: p not in (None, ""))]
+    assert sorted(got.index) == sorted(kept["pib"].unique())
+    for pib, grp in kept.groupby("pib"):
+        newest = grp["written_at"].max()
+        candidates = {tuple(r) for r in grp[grp["written_at"] == newest][cols].itertuples(index=False)}
+        g = got.loc[pib]
+        assert tuple(PP.none(g[c]) for c in cols) in candidates
+        assert g["sources_seen"] == grp["source_file"].nunique()
+
+
+def test_search_result_counts_match_plain_python(spark, base):
+    from firmkit.operators import pages as P
+
+    pages = S.captured_pages(spark, base)
+    got = {r.url: (r.n_links, r.first_link, r.redirected) for r in P.search_result_counts(pages).collect()}
+    lat = PP.latest(pages.toPandas())
+    want = {}
+    for url, row in lat.iterrows():
+        if "/pretraga?n=" not in url or PP.none(row["html"]) is None:
+            continue
+        parsed = PP.parse_page(row["html"], PP.none(row["final_url"]) or url)
+        links = {l["url"] for l in parsed["links"] if "/firma/" in l["href"]}
+        final = PP.none(row["final_url"])
+        want[url] = (len(links), PP.first_link(parsed), final is not None and "/firma/" in final)
+    assert got == want
