@@ -389,3 +389,64 @@ def test_search_result_counts_match_plain_python(spark, base):
         final = PP.none(row["final_url"])
         want[url] = (len(links), PP.first_link(parsed), final is not None and "/firma/" in final)
     assert got == want
+
+
+def test_stale_and_reconcile_match_pandas(spark, base):
+    rows = S.result_rows(spark, base)
+    pages = S.captured_pages(spark, base)
+    kl = S.key_lines(spark, base)
+    status = PP.key_status(kl.toPandas(), pages.toPandas())
+    lat = PP.latest(pages.toPandas())
+    from firmkit.functions import rules as R
+
+    padded = Q.distinct_fixes(rows, "pib", R.pad_tax_id)
+    pad = {r.pib: r.fixed for r in padded.collect()}
+    rp = rows.toPandas()
+    written = {}
+    for p, w in zip(rp["pib"], rp["written_at"]):
+        if p is None:
+            continue
+        k = pad[p]
+        written[k] = max(written.get(k, w), w)
+    fetched = {}
+    for r in status[status["status"] == "ok"].itertuples():
+        f = lat.loc[r.profile_url, "fetched_at"]
+        fetched[r.pib] = max(fetched.get(r.pib, f), f)
+    want = {p: (written[p], fetched[p]) for p in written if p in fetched and fetched[p] > written[p]}
+    got = {r.pib: (r.last_written, r.last_fetched) for r in q.stale_results(spark, base).toPandas().itertuples()}
+    assert got == want
+
+    fresh = q._cleaned_records(spark, base).drop("seq").distinct().toPandas().set_index("pib")
+    stored = Q.merge_results_by_pib(rows).toPandas().set_index("pib")
+    fields = ["naziv", "email", "telefon", "kd", "prihod", "broj_zaposlenih", "grad"]
+
+    def norm(v):
+        v = PP.none(v)
+        return None if v == "" else v
+
+    want = set()
+    for pib in set(fresh.index) & set(stored.index):
+        for f in fields:
+            a, b = norm(stored.loc[pib, f]), norm(fresh.loc[pib, f])
+            if a != b:
+                want.add((pib, f, a, b))
+    got = {tuple(r) for r in Q.reconcile(q._cleaned_records(spark, base).drop("seq").distinct(),
+                                          Q.merge_results_by_pib(rows)).collect()}
+    assert got == want and len(want) > 0
+
+
+def test_fill_rates_match_plain_python(spark, base):
+    from firmkit.operators import pages as P
+
+    pages = S.captured_pages(spark, base)
+    got = {r.field: (r.n_pages, r.n_found) for r in H.extraction_fill_rates(P.latest_page_facts(pages)).collect()}
+    lat = PP.latest(pages.toPandas())
+    counts = {}
+    n = 0
+    for url, row in lat.iterrows():
+        if "/firma/" not in url or PP.none(row["html"]) is None:
+            continue
+        n += 1
+        for f, v in PP.fields(PP.parse_page(row["html"], PP.none(row["final_url"]) or url)).items():
+            counts[f] = counts.get(f, 0) + (v is not None)
+    assert got == {f: (n, c) for f, c in counts.items()}
