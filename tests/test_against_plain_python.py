@@ -187,3 +187,27 @@ def test_missing_urls_and_shared_links(tables):
     want_shared = {u: sorted(p) for u, p in by_url.items() if len(p) >= 2}
     got_shared = {r.profile_url: list(r.pibs) for r in _pdf(E.shared_profile_links(outcomes)).itertuples()}
     assert got_shared == want_shared
+
+
+def test_block_flags_and_amounts(tables):
+    import re
+
+    _, _, pages, _, pages_pd = tables
+    blocks = P.page_blocks(pages)
+    flags = {(r.page_id, r.pos): (r.has_prihod, r.has_zaposlenih, r.has_adresa)
+             for r in P.keyword_blocks(blocks).collect()}
+    amounts = {(r.page_id, r.pos): (r.bold, r.amount) for r in P.block_amounts(blocks).collect()}
+    want_flags, want_amounts = {}, {}
+    for r in pages_pd.drop_duplicates("page_id").itertuples(index=False):
+        parsed = PP.parse_row(r._asdict())
+        if parsed is None:
+            continue
+        for i, b in enumerate(parsed["blocks"], 1):
+            low = b["text"].lower()
+            want_flags[(r.page_id, i)] = ("prihod" in low, "zaposlenih" in low, "adresa" in low)
+            if "prihod" in low and b["bold"] is not None:
+                m = re.search(r"[\d.,]+", b["bold"])
+                want_amounts[(r.page_id, i)] = (
+                    b["bold"], None if m is None else m.group(0).replace(".", "").replace(",", "."))
+    assert flags == want_flags
+    assert amounts == want_amounts and len(amounts) > 0
