@@ -198,7 +198,9 @@ def profile_key_mismatch(outcomes: DataFrame, pages: DataFrame) -> DataFrame:
     """ok keys whose profile page text never shows the key."""
     ok = outcomes.where(F.col("status") == "ok").select("seq", "pib", "profile_url")
     wanted = ok.select(F.col("profile_url").alias("url")).distinct()
-    newest = P.latest_pages(pages.join(wanted, "url", "left_semi"))
+    newest = pages.join(wanted, "url", "left_semi").groupBy("url").agg(
+        F.max(F.struct("fetched_at", "page_id", "final_url", "html")).alias("c")
+    ).select("url", "c.final_url", "c.html")
     texts = P.with_parsed(newest).select(F.col("url").alias("profile_url"), F.col("parsed.text").alias("text"))
     joined = ok.join(texts, "profile_url")
     return joined.where(~F.coalesce(F.col("text").contains(F.col("pib")), F.lit(False))).select(
