@@ -88,10 +88,11 @@ def resolve(wanted: DataFrame, search_facts: DataFrame, profile_facts: DataFrame
 def key_outcomes(keys: DataFrame, pages: DataFrame, root: str = R.DIRECTORY_ROOT) -> DataFrame:
     """Every key row with its lookup outcome and, when ok, its fields.
 
-    Three narrow tables are written once: the distinct keys with their search
-    URLs, the facts of those search pages, and the facts of the profile pages
-    their first links name.
+    Narrow tables are written once: the numbered keys (read twice below), the
+    distinct keys with their search URLs, the facts of those search pages,
+    and the facts of the profile pages their first links name.
     """
+    keys = materialize(keys, "keys")
     wanted = materialize(
         keys.select("pib").distinct().withColumn("search_url", R.search_url("pib", root)), "wanted_keys"
     )
