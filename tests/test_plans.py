@@ -40,3 +40,15 @@ def test_records_in_key_order(spark, data_dir, scratch):
                            in_key_order=True)
     seqs = [r.seq for r in J.read_records(spark, run.records_path).collect()]
     assert seqs == sorted(seqs) and len(seqs) == run.ok
+
+
+def test_small_page_scans_are_spread(spark, data_dir):
+    from firmkit.operators import pages as P
+
+    pages = S.captured_pages(spark, f"{data_dir}/sf0.001")
+    cores = spark.sparkContext.defaultParallelism
+    assert S.spread(pages).rdd.getNumPartitions() >= cores
+    wide = pages.repartition(cores * 3, "page_id")
+    assert S.spread(wide).rdd.getNumPartitions() == cores * 3
+    assert P.parse_partitions(wide) == cores * 3
+    assert P.parse_partitions(pages) == 2 * cores or P.parse_partitions(pages) > 2 * cores
