@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmkit.llm import byte_bpe, quality, repeated_windows, suffix_dedup, toxicity
+from firmkit.llm import byte_bpe, decontamination, licences, quality, repeated_windows, simhash, suffix_dedup, toxicity
 from firmkit.session import materialize
 from firmkit.sources.tables import read_table
 
@@ -60,3 +60,26 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and the bytes they decode to, with the ranks in ``$TOKENIZER_DIR``."""
     ranks = byte_bpe.load_ranks(spark, "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return byte_bpe.encode_documents(read_table(spark, tables_dir, "documents"), ranks, digests=True)
+
+
+def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprints of every document and an edited copy.
+
+    For every hundredth document by id, ``within_radius`` counts the documents
+    whose fingerprints differ in at most six bits, itself included.
+    """
+    marked = materialize(simhash.fingerprint_with_neighbours(read_table(spark, tables_dir, "documents")), "fingerprints")
+    asked = F.col("doc_id") % 100 == 0
+    close = simhash.count_within_radius(marked, marked.where(asked), radius=6)
+    counted = marked.join(close, "fingerprint", "left").withColumn("within_radius", F.when(asked, F.col("within_radius")))
+    return counted.select(*marked.columns, "within_radius")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with the share of their words that is there."""
+    return decontamination.find_benchmark_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def licence_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document mentions."""
+    return licences.scan_licences(read_table(spark, tables_dir, "documents"))
