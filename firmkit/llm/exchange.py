@@ -26,9 +26,9 @@ def bucket_count(docs: DataFrame) -> int:
     return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
-    """``doc_id``, ``text`` and the block of each document."""
-    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
+def in_blocks(docs: DataFrame, blocks: int, *more: str) -> DataFrame:
+    """``doc_id``, ``text``, ``more`` and the block of each document."""
+    return docs.select("doc_id", "text", *more, F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:

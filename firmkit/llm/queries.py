@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmkit.llm import byte_bpe, decontamination, licences, quality, repeated_windows, simhash, suffix_dedup, toxicity
+from firmkit.llm import byte_bpe, decontamination, licences, near_duplicates, quality, repeated_windows, simhash, suffix_dedup, toxicity
 from firmkit.session import materialize
 from firmkit.sources.tables import read_table
 
@@ -83,3 +83,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that each document mentions."""
     return licences.scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates.near_duplicate_components(read_table(spark, tables_dir, "documents"))

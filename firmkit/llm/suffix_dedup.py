@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmkit.llm import exchange as ex
 from firmkit.llm.textbytes import byte_hashes, joined, prefix_sums, string_hash
@@ -150,7 +151,7 @@ def has_previous_factor(data: np.ndarray, suffixes: np.ndarray, owners: np.ndarr
     return earlier
 
 
-def covered_by_earlier_documents(docs: DataFrame, length: int = 50, blocks: int | None = None) -> DataFrame:
+def covered_by_earlier_documents(docs: DataFrame, length: int = 50, blocks: int | None = None, keep_columns: bool = False) -> DataFrame:
     """Texts without the bytes that earlier documents hold already.
 
     A byte goes if it lies in a string of ``length`` UTF-8 bytes that also
@@ -161,12 +162,16 @@ def covered_by_earlier_documents(docs: DataFrame, length: int = 50, blocks: int
     ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs).
 
     A null text counts as empty. Rows with equal ids are no copies of each other
-    (none is smaller); a null id counts as the largest. Other columns are dropped.
+    (none is smaller); a null id counts as the largest. Other columns are dropped
+    or, with ``keep_columns``, go along in a struct ``others``.
     """
     if length < SEED + 8:
         raise ValueError(f"length must be at least {SEED + 8} bytes")
     buckets = ex.bucket_count(docs)
-    split = ex.in_blocks(docs.withColumn("doc_id", F.col("doc_id").cast("long")), blocks or 4 * buckets).groupBy("block")
+    columns = ["doc_id", "text", *["others"] * keep_columns]
+    others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text")) or [F.lit(0).alias("none")]).alias("others")
+    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", others).select(*columns)
+    split = ex.in_blocks(narrow, blocks or 4 * buckets, *columns[2:]).groupBy("block")
 
     def ask_seeds(table: pa.Table) -> pa.Table:
         return ex.questions(table["block"][0].as_py(), _Block(table, length).seeds(), buckets, short=True)
@@ -202,7 +207,7 @@ def covered_by_earlier_documents(docs: DataFrame, length: int = 50, blocks: int
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return result.empty_table()
+            return pa.Table.from_arrays([pa.array([], kind) for kind in kinds_of(table)], names=names)
         block = _Block(table, length)
         kinds = found["kind"].to_numpy()
         at, size, owner, to, first = block.segments(found, buckets)
@@ -235,13 +240,18 @@ def covered_by_earlier_documents(docs: DataFrame, length: int = 50, blocks: int
             character = np.cumsum(~follows[x:y]) - 1
             stays = np.bincount(character[~mask], minlength=character[-1] + 1) > 0
             text.append(own[stays[character]].tobytes())
-        columns = [block.table["doc_id"], pa.array(kept, pa.binary()), pa.array(text, pa.binary()).cast(pa.string()), pa.array(np.diff(block.offsets) - 1), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
-        return pa.Table.from_arrays(columns, schema=result)
+        made = [block.table["doc_id"], pa.array(kept, pa.binary()), pa.array(text, pa.binary()).cast(pa.string()), pa.array(np.diff(block.offsets) - 1), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
+        return pa.Table.from_arrays([*made, *(block.table[c] for c in columns[2:])], names=names)
 
-    result = pa.schema([("doc_id", pa.int64()), ("kept", pa.binary()), ("text", pa.string()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
+    def kinds_of(table: pa.Table) -> list[pa.DataType]:
+        return [pa.int64(), pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.int64(), *(table.schema.field(c).type for c in columns[2:])]
+
+    result = StructType().add("doc_id", "long").add("kept", "binary").add("text", "string").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
+    result = StructType([*result, *(narrow.schema[c] for c in columns[2:])])
+    names = result.names
     seeds = ex.repeated(split.applyInArrow(ask_seeds, ex.MESSAGE), short=True, often=OFTEN)
     sent = split.cogroup(seeds.groupBy("block")).applyInArrow(send_segments, ex.MESSAGE)
     matched = sent.groupBy("bucket").applyInArrow(match, ex.MESSAGE)
     # The answers about the seeds go along, so that the last step finds the same segments.
     found = matched.unionByName(seeds).groupBy("block")
-    return split.cogroup(found).applyInArrow(remove, "doc_id long, kept binary, text string, n_bytes long, n_removed long, n_spans long")
+    return split.cogroup(found).applyInArrow(remove, result)
