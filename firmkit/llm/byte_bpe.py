@@ -202,11 +202,6 @@ def shared_coder(rank_file: bytes) -> ByteBpe:
     return ByteBpe(parse_ranks(rank_file))
 
 
-def load_ranks(spark, path: str) -> bytes:
-    """Content of a rank file, read through Spark so that any store works."""
-    return bytes(spark.read.format("binaryFile").load(path).select("content").head()[0])
-
-
 def encode_documents(docs: DataFrame, rank_file: bytes, digests: bool = False) -> DataFrame:
     """Token ids of every whole text.
 

@@ -8,6 +8,7 @@ reduced to digests.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def without_earlier_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and the bytes they decode to, with the ranks in ``$TOKENIZER_DIR``."""
-    ranks = byte_bpe.load_ranks(spark, "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
     return byte_bpe.encode_documents(read_table(spark, tables_dir, "documents"), ranks, digests=True)
 
 
