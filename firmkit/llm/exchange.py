@@ -10,13 +10,13 @@ with the corpus (``spark.sql.shuffle.partitions`` sets both by default).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmkit.llm.textbytes import release_memory
+
 MESSAGE = "block int, kind int, bucket int, data binary"
 _SCHEMA = pa.schema([("block", pa.int32()), ("kind", pa.int32()), ("bucket", pa.int32()), ("data", pa.binary())])
 _HALF = np.uint64(32)
@@ -42,33 +42,39 @@ def short_key(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def messages(rows: list[tuple[int, int, int, bytes]]) -> pa.Table:
+    release_memory()
     return pa.Table.from_arrays([pa.array(column, kind.type) for column, kind in zip(zip(*rows), _SCHEMA)] if rows else [pa.array([], f.type) for f in _SCHEMA], schema=_SCHEMA)
 
 
-def questions(block: int, hashes: np.ndarray, buckets: int, short: bool) -> pa.Table:
-    """Messages that ask which hashes repeat; a hash that stands in ``hashes`` more than once is sent twice."""
+def questions(block: int, hashes: np.ndarray, buckets: int, short: bool, kind: int = 0) -> pa.Table:
+    """Messages that ask which hashes repeat; a hash that stands in ``hashes`` more than once is sent twice.
+
+    Messages of kind 1 name hashes that the block finds crowded.
+    """
     keys = np.sort(short_key(hashes, buckets) if short else hashes)
     keys = keys[np.r_[True, keys[1:] != keys[:-1]] | np.r_[False, True, keys[2:] != keys[:-2]][: len(keys)]] if len(keys) else keys
     to = (keys >> _HALF) if short else bucket_of(keys, buckets)
     cuts = np.searchsorted(to, np.arange(buckets + 1, dtype=np.uint64))
-    return messages([(block, 0, b, keys[x:y].astype("<u4" if short else "<u8").tobytes()) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x])
+    return messages([(block, kind, b, keys[x:y].astype("<u4" if short else "<u8").tobytes()) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x])
 
 
 def repeated(asked: DataFrame, short: bool, often: int = 0) -> DataFrame:
     """Answers to :func:`questions`: the keys that were sent more than once (kind 0).
 
-    With ``often``, answers of kind 1 hold those sent at least so many times.
+    With ``often``, answers of kind 1 hold those sent at least so many times,
+    or named as crowded by any block.
     """
     size = "<u4" if short else "<u8"
 
     def find(table: pa.Table) -> pa.Table:
-        blocks = table["block"].to_pylist()
-        sent = [np.frombuffer(data, size) for data in table["data"].to_pylist()]
-        keys, counts = np.unique(np.concatenate(sent), return_counts=True)
-        rows, bucket = [], table["bucket"][0].as_py()
-        for kind, least in [(0, 2), *[(1, often)] * bool(often)]:
-            found = keys[counts >= least]
-            for block, own in zip(blocks, sent):
+        rows, bucket, asked, crowded = [], table["bucket"][0].as_py(), [], [np.empty(0, size)]
+        for block, kind, data in zip(*(table[c].to_pylist() for c in ("block", "kind", "data"))):
+            own = np.frombuffer(data, size)
+            crowded.append(own) if kind else asked.append((block, own))
+        keys, counts = np.unique(np.concatenate([own for _, own in asked]), return_counts=True)
+        crowded = np.unique(np.concatenate(crowded))
+        for kind, found in [(0, keys[counts >= 2]), *[(1, np.union1d(keys[counts >= often], crowded))] * bool(often)]:
+            for block, own in asked:
                 if len(found) and len(hits := own[found[np.minimum(np.searchsorted(found, own), len(found) - 1)] == own]):
                     rows.append((block, kind, bucket, np.unique(hits).tobytes()))
         return messages(rows)
@@ -98,13 +104,4 @@ def cover(starts: np.ndarray, length: int | np.ndarray, size: int) -> np.ndarray
     steps = np.zeros(size + 1, np.int32)
     np.add.at(steps, starts, 1)
     np.add.at(steps, starts + length, -1)
-    return np.cumsum(steps[:-1]) > 0
-
-
-def document_slices(offsets: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
-    """Runs of documents of about ``size`` bytes, so that arrays over their bytes stay small."""
-    first = 0
-    while first < len(offsets) - 1:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
-        yield first, last
-        first = last
+    return np.cumsum(steps[:-1], dtype=np.int32) > 0

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmkit.llm.exchange import bucket_count, document_slices
-from firmkit.llm.textbytes import joined, mix, prefix_sums, string_hash, words
+from firmkit.llm.exchange import bucket_count
+from firmkit.llm.textbytes import document_slices, joined, mix, prefix_sums, string_hash, words
 from firmkit.operators.components import connected_components
 from firmkit.session import materialize
 

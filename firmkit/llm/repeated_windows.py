@@ -49,8 +49,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, blocks: int | Non
     """
     if window <= PERIOD:
         raise ValueError(f"window must be over {PERIOD} words")
-    anchor, buckets = window - PERIOD + 1, ex.bucket_count(docs)
-    split = ex.in_blocks(docs, blocks or 4 * buckets).groupBy("block")
+    anchor, buckets = window - PERIOD + 1, 4 * ex.bucket_count(docs)
+    split = ex.in_blocks(docs, blocks or 2 * buckets).groupBy("block")
 
     def ask_anchors(table: pa.Table) -> pa.Table:
         _, _, _, sums, _, position, left = _windows(table, window)

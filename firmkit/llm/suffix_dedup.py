@@ -24,13 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmkit.llm import exchange as ex
-from firmkit.llm.textbytes import byte_hashes, joined, prefix_sums, string_hash
+from firmkit.llm.textbytes import byte_hashes, document_slices, joined, prefix_sums, release_memory, string_hash
 
 SEED = 20
 #: Longest run of string starts in one segment.
 RUN = 64
-#: Times a smallest hash is sent before its segments are cut into single strings.
-OFTEN = 64
+#: Times a smallest hash is sent before its segments are cut into single strings. It
+#: is high, as single strings carry their text each; it bounds what gathers in a
+#: bucket by the segments of so many blocks.
+OFTEN = 2000
+#: Different segments with one smallest hash in a block from which it is cut so, too:
+#: at the ends of a passage that many documents hold, each adds a segment of its own.
+CROWDED = 16
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -53,7 +58,7 @@ class _Block:
         self.data, self.offsets = joined(self.table["text"])
         self.length = length
         at, size, least, full, owner = [], [], [], [], []
-        for first, last in ex.document_slices(self.offsets):
+        for first, last in document_slices(self.offsets):
             begin, end = self.offsets[first], self.offsets[last]
             sums = prefix_sums(byte_hashes(self.data[begin:end]))
             total = end - begin - length + 1
@@ -89,6 +94,14 @@ class _Block:
         several = np.minimum.reduceat(ids, heads) < np.maximum.reduceat(ids, heads)
         return np.concatenate([least[heads], least[heads][several]])
 
+    def crowded(self) -> np.ndarray:
+        """Smallest hashes of very many different segments."""
+        order = np.lexsort((self.full, self.least))
+        least, full = self.least[order], self.full[order]
+        new = np.r_[True, (least[1:] != least[:-1]) | (full[1:] != full[:-1])][: len(least)]
+        keys, counts = np.unique(least[new], return_counts=True)
+        return keys[counts >= CROWDED]
+
     def segments(self, found: pa.Table, buckets: int) -> tuple[np.ndarray, ...]:
         """Shared segments: start, number of strings, document, bucket, and the first row with the same content.
 
@@ -104,7 +117,7 @@ class _Block:
             single = np.repeat(at[often], runs) + np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
             whole = np.empty(len(single), np.uint64)
             starts = self.offsets[np.repeat(owner[often], runs)]
-            for first, last in ex.document_slices(self.offsets):
+            for first, last in document_slices(self.offsets):
                 inside = (starts >= self.offsets[first]) & (starts < self.offsets[last])
                 sums = prefix_sums(byte_hashes(self.data[self.offsets[first] : self.offsets[last]]))
                 begin = single[inside] - self.offsets[first]
@@ -134,15 +147,20 @@ def has_previous_factor(data: np.ndarray, suffixes: np.ndarray, owners: np.ndarr
     smaller one, if there is any.
     """
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    order, keys = np.arange(len(suffixes)), []
-    for step in [*range(0, length - 7, 8), *[length - 8] * bool(length % 8)]:
-        eight = np.lib.stride_tricks.sliding_window_view(padded, 8)[suffixes + step]
-        keys.append(np.ascontiguousarray(eight).view(">u8").ravel().astype(np.uint64))
-    order = np.lexsort(keys[::-1])
+    eights = np.lib.stride_tricks.sliding_window_view(padded, 8)
+    steps = [*range(0, length - 7, 8), *[length - 8] * bool(length % 8)]
+
+    def key(step: int) -> np.ndarray:
+        return eights[suffixes[order] + step].view(">u8").ravel().astype(np.uint64)
+
+    # From the last eight bytes to the first, stable: one key is held at a time.
+    order = np.arange(len(suffixes), dtype=np.int32)
+    for step in reversed(steps):
+        order = order[np.argsort(key(step), kind="stable")]
     same = np.ones(max(0, len(order) - 1), bool)
-    for key in keys:
-        key = key[order]
-        same &= key[1:] == key[:-1]
+    for step in steps:
+        found = key(step)
+        same &= found[1:] == found[:-1]
     heads = np.flatnonzero(np.r_[True, ~same])
     owned = owners[order]
     smallest = np.repeat(np.minimum.reduceat(owned, heads), np.diff(np.r_[heads, len(order)]))
@@ -167,14 +185,15 @@ def covered_by_earlier_documents(docs: DataFrame, length: int = 50, blocks: int
     """
     if length < SEED + 8:
         raise ValueError(f"length must be at least {SEED + 8} bytes")
-    buckets = ex.bucket_count(docs)
+    buckets = 8 * ex.bucket_count(docs)
     columns = ["doc_id", "text", *["others"] * keep_columns]
     others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text")) or [F.lit(0).alias("none")]).alias("others")
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", others).select(*columns)
-    split = ex.in_blocks(narrow, blocks or 4 * buckets, *columns[2:]).groupBy("block")
+    split = ex.in_blocks(narrow, blocks or buckets, *columns[2:]).groupBy("block")
 
     def ask_seeds(table: pa.Table) -> pa.Table:
-        return ex.questions(table["block"][0].as_py(), _Block(table, length).seeds(), buckets, short=True)
+        number, block = table["block"][0].as_py(), _Block(table, length)
+        return pa.concat_tables([ex.questions(number, block.seeds(), buckets, short=True), ex.questions(number, block.crowded(), buckets, short=True, kind=1)])
 
     def send_segments(table: pa.Table, found: pa.Table) -> pa.Table:
         """Per bucket: the number of segments, their documents, their sizes, their text."""
@@ -228,6 +247,7 @@ def covered_by_earlier_documents(docs: DataFrame, length: int = 50, blocks: int
         starts.append(_stretches(at[later], size[later]))
         gone = ex.cover(np.concatenate(starts), length, len(block.data))
         kept, text, removed, spans = [], [], [], []
+        release_memory()
         follows = (block.data & 0xC0) == 0x80
         for x, y in zip(block.offsets, block.offsets[1:] - 1):
             own, mask = block.data[x:y], gone[x:y]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,23 @@ def string_hash(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray |
     return mix((sums[ends] - sums[starts]) * back[starts])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, as idle Python workers live beside busy ones."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def document_slices(offsets: np.ndarray, size: int = 1 << 18) -> Iterator[tuple[int, int]]:
+    """Runs of documents of about ``size`` bytes, so that arrays over their bytes stay small."""
+    first = 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        yield first, last
+        first = last
+
+
 def joined(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts, a line feed after each, and where each begins (one more at the end); null is empty."""
     parts = [b"" if text is None else text.encode("utf-8", "surrogatepass") for text in texts.to_pylist()]
@@ -64,9 +83,13 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[n
 
     ``lower`` folds A-Z before hashing.
     """
-    inside = np.zeros(len(data) + 1, np.int8)
-    inside[:-1] = ~_IS_SPACE[data]
-    turns = np.flatnonzero(np.diff(inside, prepend=np.int8(0)))
-    starts, ends = turns[::2], turns[1::2]
-    sums = prefix_sums(byte_hashes(_LOWER[data] if lower else data))
-    return starts, ends, string_hash(sums, starts, ends), np.searchsorted(starts, offsets)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
+    for first, last in document_slices(offsets):
+        part = data[offsets[first] : offsets[last]]
+        inside = np.zeros(len(part) + 1, np.int8)
+        inside[:-1] = ~_IS_SPACE[part]
+        turns = np.flatnonzero(np.diff(inside, prepend=np.int8(0)))
+        sums = prefix_sums(byte_hashes(_LOWER[part] if lower else part))
+        found.append((turns[::2] + offsets[first], turns[1::2] + offsets[first], string_hash(sums, turns[::2], turns[1::2])))
+    starts, ends, hashes = map(np.concatenate, zip(*found))
+    return starts, ends, hashes, np.searchsorted(starts, offsets)
