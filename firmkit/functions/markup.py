@@ -23,6 +23,7 @@ inside ``pre`` and ``textarea``.
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -88,6 +89,14 @@ def _class_tokens(attrs: dict) -> list[str]:
     return [t for t in "".join(" " if c in ASCII_SPACE else c for c in value).split(" ") if t]
 
 
+def _absolute(base: str | None, href: str) -> str | None:
+    """The link's absolute URL; None if it is malformed, such as ``http://[x``."""
+    try:
+        return urljoin(base, href) if base else href
+    except ValueError:
+        return None
+
+
 class _Element:
     __slots__ = ("name", "start", "end", "bold")
 
@@ -107,6 +116,7 @@ class PageReader(HTMLParser):
         self.size = 0
         self.pending: list[str] = []
         self.stack: list[_Element] = []
+        self.open_names: Counter = Counter()
         self.hidden = 0
         self.keep_space = 0
         self.headings: list[_Element] = []
@@ -146,6 +156,14 @@ class PageReader(HTMLParser):
             self.pending.append(data[6:])
             self.flush()
 
+    def parse_marked_section(self, i, report=1):
+        # Browsers read an unknown section, such as <![foo[x]]>, as a comment up to the next ">".
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            self.flush()
+            return self.rawdata.find(">", i) + 1 or -1
+
     # elements -------------------------------------------------------------
     def handle_starttag(self, tag, attrs):
         self._open(tag, attrs)
@@ -164,6 +182,7 @@ class PageReader(HTMLParser):
                 attrs[key] = "" if value is None else value
         el = _Element(tag, self.size)
         self.stack.append(el)
+        self.open_names[tag] += 1
         if tag in HIDDEN_TEXT_TAGS:
             self.hidden += 1
         if tag in KEEP_SPACE_TAGS:
@@ -183,6 +202,7 @@ class PageReader(HTMLParser):
     def _close_top(self):
         el = self.stack.pop()
         el.end = self.size
+        self.open_names[el.name] -= 1
         if el.name in HIDDEN_TEXT_TAGS:
             self.hidden -= 1
         if el.name in KEEP_SPACE_TAGS:
@@ -192,6 +212,8 @@ class PageReader(HTMLParser):
 
     def handle_endtag(self, tag):
         self.flush()
+        if not self.open_names[tag]:
+            return
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].name == tag:
                 while len(self.stack) > i:
@@ -215,7 +237,7 @@ class PageReader(HTMLParser):
                 for b in self.blocks
             ],
             "links": [
-                {"href": h, "url": urljoin(base, h) if base else h} for h in self.hrefs
+                {"href": h, "url": _absolute(base, h)} for h in self.hrefs
             ],
             "error": None,
         }

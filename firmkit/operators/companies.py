@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from firmkit.functions import rules as R
 from firmkit.operators.extract import FIELDS
+from firmkit.operators.components import connected_components
 from firmkit.session import materialize
 
 
@@ -139,43 +140,16 @@ def contact_edges(comp: DataFrame) -> DataFrame:
     return email.unionByName(tel).distinct()
 
 
-def connected_groups(edges: DataFrame, checkpoint_every: int = 4, max_rounds: int = 100) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """Connected components of a node-contact graph: (pib, group_id = min pib).
 
-    Min-label propagation through contacts with pointer jumping: each round a
-    contact takes the smallest label of its nodes, each node the smallest
-    label of its contacts, and then the label of that label. Both steps are aggregates with map-side partial results, so a
-    contact shared by a third of all nodes is not gathered in one task. The
-    loop runs until no label changes (one count per round); lineage is cut
-    by writing labels to the session's checkpoint folder every few rounds.
+    Each node is linked to the smallest one with the same contact, which joins
+    the holders of a contact without all their pairs.
     """
     edges = materialize(edges, "contact_edges")
-    labels = edges.select("pib").distinct().withColumn("label", F.col("pib"))
-    held = None
-    for i in range(max_rounds):
-        by_contact = edges.join(labels, "pib").groupBy("contact").agg(F.min("label").alias("clabel"))
-        step = (
-            edges.join(by_contact, "contact").groupBy("pib").agg(F.min("clabel").alias("nlabel"))
-            .join(labels, "pib")
-            .select("pib", "label", F.least("label", "nlabel").alias("stepped"))
-        )
-        # Pointer jumping: a node also takes the label of its new label, which
-        # halves label chains each round.
-        jump = step.select(F.col("pib").alias("stepped"), F.col("stepped").alias("jumped"))
-        new = step.join(jump, "stepped", "left").select(
-            "pib",
-            F.least("stepped", F.coalesce("jumped", "stepped")).alias("label"),
-            (F.least("stepped", F.coalesce("jumped", "stepped")) < F.col("label")).alias("moved"),
-        )
-        new = materialize(new, "contact_labels") if (i + 1) % checkpoint_every == 0 else new.persist()
-        changed = new.where("moved").count()
-        if held is not None:
-            held.unpersist()
-        held = new
-        labels = new.select("pib", "label")
-        if changed == 0:
-            return labels.select("pib", F.col("label").alias("group_id"))
-    raise RuntimeError(f"connected groups did not settle in {max_rounds} rounds")
+    firsts = edges.groupBy("contact").agg(F.min("pib").alias("b"))
+    links = edges.join(firsts, "contact").select(F.col("pib").alias("a"), "b")
+    return connected_components(links).select(F.col("node").alias("pib"), F.col("component").alias("group_id"))
 
 
 def shared_contact_groups(comp: DataFrame) -> DataFrame:

@@ -42,13 +42,8 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 
 
 def parse_partitions(pages: DataFrame) -> int:
-    """Partitions for a parse after a shuffle: at least two per core, and no
-    fewer than the scan's splits, so the Python stage is never narrower than
-    the input even when adaptive execution would merge small shuffle blocks.
-    """
-    spark = pages.sparkSession
-    cores = int(spark.conf.get("spark.default.parallelism", "0")) or spark.sparkContext.defaultParallelism
-    return max(2 * cores, pages.rdd.getNumPartitions())
+    """Partitions for a parse after a shuffle: the session's shuffle partitions, whatever the input."""
+    return int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def latest_page_facts(pages: DataFrame, partitions: int | None = None) -> DataFrame:

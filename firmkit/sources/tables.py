@@ -30,16 +30,10 @@ def result_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "result_rows")
 
 
-def spread(df: DataFrame, key: str = "page_id") -> DataFrame:
-    """Hash-spread a scan that has fewer splits than the session has cores.
+def spread(df: DataFrame, key: str = "page_id", partitions: int | None = None) -> DataFrame:
+    """Deal rows evenly for Python work per row, such as parsing pages.
 
-    Page parsing is Python work per row, so its parallelism is the number of
-    input partitions. A large table already arrives in many splits and is
-    returned unchanged; a small one (a single row group, say) would parse on
-    one core, so it is spread over all cores by ``key``.
+    Takes ``partitions``, or the session's ``spark.sql.shuffle.partitions``,
+    for inputs of every size.
     """
-    spark = df.sparkSession
-    cores = int(spark.conf.get("spark.default.parallelism", "0")) or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * 2, key)
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -262,15 +263,12 @@ def test_enrichment_does_not_depend_on_partitioning(spark, base):
 
 
 def test_connected_groups_long_chain(spark):
-    # A chain of 300 made-up companies, each sharing one contact with the next,
-    # smallest id at the far end: plain propagation would need ~300 rounds.
-    n = 300
-    rows = [(f"{n - i:05d}", f"c{i}") for i in range(n)] + [(f"{n - i:05d}", f"c{i + 1}") for i in range(n)]
-    rows += [("99999", "lonely")]
-    edges = spark.createDataFrame(rows, "pib string, contact string")
-    got = dict(map(tuple, CO.connected_groups(edges, max_rounds=40).collect()))
-    assert {k: v for k, v in got.items() if k != "99999"} == {f"{n - i:05d}": "00001" for i in range(n)}
-    assert got["99999"] == "99999"
+    # A chain of 1,000 made-up companies in random id order, each sharing one contact with the next.
+    ids = [f"{i:05d}" for i in range(1000)]
+    random.Random(8).shuffle(ids)
+    rows = [(pib, f"c{i + j}") for i, pib in enumerate(ids) for j in (0, 1)] + [("99999", "lonely")]
+    got = dict(map(tuple, CO.connected_groups(spark.createDataFrame(rows, "pib string, contact string")).collect()))
+    assert got == {**dict.fromkeys(ids, "00000"), "99999": "99999"}
 
 
 def test_contact_changes_match_history(spark, base):

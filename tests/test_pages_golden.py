@@ -75,3 +75,19 @@ def test_headings_in_start_tag_order(spark):
     got = [(r.pos, r.level, r.text) for r in P.page_headings(df).orderBy("pos").collect()]
     assert got[:3] == [(1, "h2", "Rezultati"), (2, "h1", "Ab"), (3, "h3", "Alfa Beta")]
     assert P.company_names(df).first()["naziv"] == "Alfa Beta"
+
+
+def test_malformed_links_and_sections_keep_the_page():
+    # Hand-written pages with deliberately malformed markup.
+    from firmkit.functions.markup import parse_page
+
+    page = parse_page('<h1>A</h1><a href="http://[x">bad</a><![foo[x]]><a href="/b">b</a>', "http://h/")
+    assert page["error"] is None and page["text"] == "Abadb"
+    assert [link["url"] for link in page["links"]] == [None, "http://h/b"]
+    assert [heading["text"] for heading in page["headings"]] == ["A"]
+
+
+def test_stray_end_tags_take_linear_time():
+    from firmkit.functions.markup import parse_page
+
+    assert parse_page("<p>" * 30_000 + "x" + "</b>" * 30_000, None)["text"] == "x"

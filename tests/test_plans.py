@@ -42,13 +42,11 @@ def test_records_in_key_order(spark, data_dir, scratch):
     assert seqs == sorted(seqs) and len(seqs) == run.ok
 
 
-def test_small_page_scans_are_spread(spark, data_dir):
+def test_page_scans_are_spread_alike(spark, data_dir):
     from firmkit.operators import pages as P
 
     pages = S.captured_pages(spark, f"{data_dir}/sf0.001")
-    cores = spark.sparkContext.defaultParallelism
-    assert S.spread(pages).rdd.getNumPartitions() >= cores
-    wide = pages.repartition(cores * 3, "page_id")
-    assert S.spread(wide).rdd.getNumPartitions() == cores * 3
-    assert P.parse_partitions(wide) == cores * 3
-    assert P.parse_partitions(pages) == 2 * cores or P.parse_partitions(pages) > 2 * cores
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for df in (pages, pages.repartition(3 * partitions, "page_id")):
+        assert S.spread(df).rdd.getNumPartitions() == P.parse_partitions(df) == partitions
+    assert S.spread(pages, partitions=5).rdd.getNumPartitions() == 5
