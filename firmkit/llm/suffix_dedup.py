@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmkit.llm import exchange as ex
-from firmkit.llm.textbytes import byte_hashes, document_slices, joined, prefix_sums, release_memory, string_hash
+from firmkit.llm.textbytes import byte_hashes, document_slices, joined, mix, prefix_sums, release_memory, string_hash
 
 SEED = 20
 #: Longest run of string starts in one segment.
@@ -36,6 +36,8 @@ OFTEN = 2000
 #: Different segments with one smallest hash in a block from which it is cut so, too:
 #: at the ends of a passage that many documents hold, each adds a segment of its own.
 CROWDED = 16
+#: Suffixes that are sorted at a time.
+AT_ONCE = 400_000
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -146,8 +148,22 @@ def has_previous_factor(data: np.ndarray, suffixes: np.ndarray, owners: np.ndarr
     array, the smallest owner before or after a suffix is its previous or next
     smaller one, if there is any.
     """
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.lib.stride_tricks.sliding_window_view(padded, 8)
+    eights = np.lib.stride_tricks.sliding_window_view(np.concatenate([data, np.zeros(8, np.uint8)]), 8)
+    if len(suffixes) > AT_ONCE:
+        # Equal strings begin alike: the array is built in parts by the first eight bytes.
+        parts = len(suffixes) // AT_ONCE + 2
+        part = np.concatenate([(mix(eights[x].view(">u8").ravel().astype(np.uint64)) % np.uint64(parts)).astype(np.int16) for x in np.array_split(suffixes, parts)])
+        earlier = np.zeros(len(suffixes), bool)
+        for i in range(parts):
+            own = np.flatnonzero(part == i)
+            earlier[own] = _sorted_part(eights, suffixes[own], owners[own], length)
+        return earlier
+    return _sorted_part(eights, suffixes, owners, length)
+
+
+def _sorted_part(eights: np.ndarray, suffixes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    if not len(suffixes):
+        return np.zeros(0, bool)
     steps = [*range(0, length - 7, 8), *[length - 8] * bool(length % 8)]
 
     def key(step: int) -> np.ndarray:
@@ -185,7 +201,7 @@ def covered_by_earlier_documents(docs: DataFrame, length: int = 50, blocks: int
     """
     if length < SEED + 8:
         raise ValueError(f"length must be at least {SEED + 8} bytes")
-    buckets = 8 * ex.bucket_count(docs)
+    buckets = 2 * ex.bucket_count(docs)
     columns = ["doc_id", "text", *["others"] * keep_columns]
     others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text")) or [F.lit(0).alias("none")]).alias("others")
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", others).select(*columns)

@@ -59,6 +59,14 @@ def test_repeated_windows(docs):
 @pytest.mark.parametrize("crowded", [16, 2])
 def test_earlier_copies(docs, crowded, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
+    if crowded == 2:
+        import numpy as np
+
+        data = np.frombuffer(b"abcdefgh" * 40, np.uint8)
+        starts, owners = np.arange(200), np.arange(200) % 7
+        whole = suffix_dedup.has_previous_factor(data, starts, owners, 50)
+        monkeypatch.setattr(suffix_dedup, "AT_ONCE", 20)
+        assert (suffix_dedup.has_previous_factor(data, starts, owners, 50) == whole).all() and whole.any()
     rows = [(doc_id, (text or "").encode()) for doc_id, text in made_up_rows()]
     first = {}
     for doc_id, data in rows:
