@@ -1,9 +1,9 @@
 """Company analytics over cleaned, resolved records.
 
-Input is the output of the enrich-and-clean job: one row per resolved key
-line. Keys repeat, so records are first reduced to one row per pib (all rows of
-a pib carry the same values); the reduction is a distinct with map-side
-partial aggregation, so a heavily repeated key does not gather in one task.
+Input is cleaned records: one row per resolved key or key line. They are first
+reduced to one row per pib (all rows of a pib carry the same values); the
+reduction is a distinct with map-side partial aggregation, so a heavily
+repeated key does not gather in one task.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ profile page -> fields) is two equi-joins here:
 
 Resolution runs once per distinct key, then the per-key result is joined back
 to every key row, so a key submitted millions of times costs one lookup.
+Reports on companies rather than on submissions stop at the per-key result.
 Only the pages a lookup needs are parsed, each once: the wanted search URLs
 cut the captures before the newest capture is chosen and parsed, and the
 profile URLs named by those search pages cut them again for the second
@@ -27,21 +28,22 @@ from firmkit.session import materialize
 
 STATUSES = ("ok", "no_search_page", "no_link", "no_profile_page", "parse_error")
 RECORD_COLUMNS = ("pib", *FIELDS)
+#: What the two lookups read of a page.
+SEARCH_FACTS = ("url", "html_missing", "blocked", "profile_link")
+PROFILE_FACTS = ("url", "html_missing", "fetched_at", *FIELDS)
 
 
-def page_facts(pages: DataFrame, urls: DataFrame | None = None, job: str = "page_facts") -> DataFrame:
-    """Newest-capture facts of the given URLs (all URLs without ``urls``),
-    written once to the checkpoint folder.
+def page_facts(pages: DataFrame, urls: DataFrame, columns: tuple[str, ...], job: str) -> DataFrame:
+    """Newest-capture facts of the given URLs, written once to the checkpoint folder.
 
     Captures are cut to the wanted URLs before the newest capture is chosen
     and parsed, so the work follows the keys being looked up rather than the
     size of the page archive. The semi-join is planned at run time: a small
     URL list is broadcast, a large one is joined by shuffle. Writing the
     narrow facts once (a reliable copy, not an executor-local one) means each
-    page is parsed once per job.
+    page is parsed once per job. Rules of facts outside ``columns`` do not run.
     """
-    wanted = pages if urls is None else pages.join(urls, "url", "left_semi")
-    return materialize(P.latest_page_facts(wanted, P.parse_partitions(pages)), job)
+    return materialize(P.latest_page_facts(pages, P.parse_partitions(pages), urls).select(*columns), job)
 
 
 def resolve(wanted: DataFrame, search_facts: DataFrame, profile_facts: DataFrame) -> DataFrame:
@@ -85,8 +87,8 @@ def resolve(wanted: DataFrame, search_facts: DataFrame, profile_facts: DataFrame
     )
 
 
-def key_outcomes(keys: DataFrame, pages: DataFrame, root: str = R.DIRECTORY_ROOT) -> DataFrame:
-    """Every key row with its lookup outcome and, when ok, its fields.
+def lookups(keys: DataFrame, pages: DataFrame, root: str = R.DIRECTORY_ROOT) -> DataFrame:
+    """The lookup outcome of every distinct key and, when ok, its fields.
 
     Three narrow tables are written once: the distinct keys with their search
     URLs, the facts of those search pages, and the facts of the profile pages
@@ -95,12 +97,18 @@ def key_outcomes(keys: DataFrame, pages: DataFrame, root: str = R.DIRECTORY_ROOT
     wanted = materialize(
         keys.select("pib").distinct().withColumn("search_url", R.search_url("pib", root)), "wanted_keys"
     )
-    search_facts = page_facts(pages, wanted.select(F.col("search_url").alias("url")).distinct(), "search_facts")
+    searches = wanted.select(F.col("search_url").alias("url")).distinct()
+    search_facts = page_facts(pages, searches, SEARCH_FACTS, "search_facts")
     links = search_facts.where(~F.col("html_missing") & F.col("profile_link").isNotNull()).select(
         F.col("profile_link").alias("url")
     ).distinct()
-    profile_facts = page_facts(pages, links, "profile_facts")
-    return keys.join(resolve(wanted, search_facts, profile_facts), "pib", "left")
+    profile_facts = page_facts(pages, links, PROFILE_FACTS, "profile_facts")
+    return resolve(wanted, search_facts, profile_facts)
+
+
+def key_outcomes(keys: DataFrame, pages: DataFrame, root: str = R.DIRECTORY_ROOT) -> DataFrame:
+    """Every key row with its lookup outcome and, when ok, its fields."""
+    return keys.join(lookups(keys, pages, root), "pib", "left")
 
 
 def key_status(outcomes: DataFrame) -> DataFrame:
@@ -195,20 +203,22 @@ SHOWN_PIB = r"PIB:?\s*(?<![0-9])([0-9]{8})(?![0-9])"
 
 
 def profile_key_mismatch(outcomes: DataFrame, pages: DataFrame) -> DataFrame:
-    """ok keys whose profile page text never shows the key."""
+    """ok keys whose profile page text never shows the key.
+
+    Texts are searched once per distinct key and profile, not per key row.
+    """
     ok = outcomes.where(F.col("status") == "ok").select("seq", "pib", "profile_url")
-    wanted = ok.select(F.col("profile_url").alias("url")).distinct()
-    newest = pages.join(wanted, "url", "left_semi").groupBy("url").agg(
-        F.max(F.struct("fetched_at", "page_id", "final_url", "html")).alias("c")
-    ).select("url", "c.final_url", "c.html")
-    texts = P.with_parsed(newest).select(F.col("url").alias("profile_url"), F.col("parsed.text").alias("text"))
-    joined = ok.join(texts, "profile_url")
-    return joined.where(~F.coalesce(F.col("text").contains(F.col("pib")), F.lit(False))).select(
-        "seq",
-        "pib",
-        "profile_url",
-        F.nullif(F.regexp_extract("text", SHOWN_PIB, 1), F.lit("")).alias("shown_pib"),
-    )
+    pairs = ok.select("pib", "profile_url").distinct()
+    newest = P.current_captures(pages, pairs.select(F.col("profile_url").alias("url")).distinct())
+    texts = (
+        P.with_parsed(newest.repartition(P.parse_partitions(pages), "page_id"))
+        .select("page_id", F.col("url").alias("profile_url"), F.col("parsed.text").alias("text"))
+        .dropDuplicates(["page_id"])
+    )
+    missing = pairs.join(texts, "profile_url").where(
+        ~F.coalesce(F.col("text").contains(F.col("pib")), F.lit(False))
+    ).select("pib", "profile_url", F.nullif(F.regexp_extract("text", SHOWN_PIB, 1), F.lit("")).alias("shown_pib"))
+    return ok.join(missing, ["pib", "profile_url"]).select("seq", "pib", "profile_url", "shown_pib")
 
 
 def key_file_summary(key_lines: DataFrame, keys: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 Lines are ordered by (submitted_at, batch_name, line_no). Numbering them
 without gaps is a global prefix sum; it is done without a single-task window
 over the lines: lines are cut into (file, line range) groups, a small
-aggregate gives each group's size, a window over those sizes gives each
-group's offset, and rows are numbered only within their group.
+aggregate gives each group's size, windows over those sizes (first over days,
+then over the groups of each day) give each group's offset, and rows are
+numbered only within their group.
 """
 
 from __future__ import annotations
@@ -26,22 +27,32 @@ def cleaned_lines(key_lines: DataFrame) -> DataFrame:
     )
 
 
+def submitted_keys(key_lines: DataFrame) -> DataFrame:
+    """Cleaned lines without the blank ones, not numbered."""
+    return cleaned_lines(key_lines).where(F.col("pib") != "")
+
+
 def read_keys(key_lines: DataFrame, group_lines: int = SEQ_GROUP_LINES) -> DataFrame:
     """Numbered keys: seq, line_id, batch_name, line_no, pib, submitted_at.
 
     Blank lines are dropped; repeated keys each keep their own row; seq runs
     from 1 in line order without gaps.
     """
-    lines = (
-        cleaned_lines(key_lines)
-        .where(F.col("pib") != "")
-        .withColumn("grp", F.floor(F.col("line_no") / group_lines))
-    )
+    lines = submitted_keys(key_lines).withColumn("grp", F.floor(F.col("line_no") / group_lines))
     group_keys = [*FILE_ORDER, "grp"]
     sizes = lines.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("n"))
-    # One row per (file, line range): a small table, so one ordered pass is cheap.
-    before = Window.orderBy(*group_keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group_keys, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    sizes = sizes.withColumn("day", F.floor(F.unix_micros("submitted_at") / 86_400_000_000))
+    # Only days, of which there are few, are ordered in one task.
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = sizes.groupBy("day").agg(F.sum("n").alias("n")).select(
+        "day", F.coalesce(F.sum("n").over(earlier_days), F.lit(0)).alias("day_offset")
+    )
+    before = Window.partitionBy("day").orderBy(*group_keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sizes.withColumn("in_day", F.coalesce(F.sum("n").over(before), F.lit(0)))
+        .join(days, "day")
+        .select(*group_keys, (F.col("day_offset") + F.col("in_day")).alias("offset"))
+    )
     inside = Window.partitionBy(*group_keys).orderBy("line_no", "line_id")
     return (
         lines.join(offsets, group_keys)

@@ -46,20 +46,32 @@ def parse_partitions(pages: DataFrame) -> int:
     return int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def latest_page_facts(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+def current_captures(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """All columns of the newest capture of each URL, or of the given ``urls`` only.
+
+    The newest capture is chosen on narrow columns; html then follows by
+    page_id, so a URL captured very often does not gather its pages in one
+    task. A capture delivered twice stays twice.
+    """
+    captures = pages.select("url", "page_id", "fetched_at")
+    if urls is not None:
+        captures = captures.join(urls, "url", "left_semi")
+    newest = captures.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("c"))
+    return pages.join(newest.select("c.page_id"), "page_id", "left_semi")
+
+
+def latest_page_facts(pages: DataFrame, partitions: int | None = None, urls: DataFrame | None = None) -> DataFrame:
     """Newest capture of each URL reduced to narrow facts after one parse.
 
     Columns: url, page_id, final_url, fetched_at, http_status, html_missing,
     blocked, profile_link and the seven profile fields. With ``partitions``
     the newest captures are hash-spread into that many partitions before
-    the parse (see :func:`parse_partitions`).
+    the parse (see :func:`parse_partitions`). ``urls`` limits the work to the
+    URLs it lists.
     """
-    newest = pages.groupBy("url").agg(
-        F.max(F.struct("fetched_at", "page_id", "final_url", "http_status", "html")).alias("c")
-    ).select("url", "c.*")
+    newest = current_captures(pages, urls)
     if partitions:
-        # By page_id, not url: a different key keeps this an explicit
-        # exchange of its own, which adaptive execution does not merge.
+        # An explicit exchange, which adaptive execution does not merge.
         newest = newest.repartition(partitions, "page_id")
     parsed = with_parsed(newest)
     return parsed.select(
@@ -72,7 +84,7 @@ def latest_page_facts(pages: DataFrame, partitions: int | None = None) -> DataFr
         R.is_blocked("final_url").alias("blocked"),
         X.first_profile_link("parsed.links").alias("profile_link"),
         *X.profile_fields("parsed"),
-    )
+    ).dropDuplicates(["page_id"])
 
 
 def blocked_pages(pages: DataFrame) -> DataFrame:

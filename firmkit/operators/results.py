@@ -175,16 +175,15 @@ def accumulate(old_rows: DataFrame, new_records: DataFrame) -> DataFrame:
     return old.unionByName(new)
 
 
-def stale_results(rows: DataFrame, outcomes: DataFrame, facts: DataFrame) -> DataFrame:
-    """pibs whose newest stored result predates the newest capture of their profile."""
+def stale_results(rows: DataFrame, lookups: DataFrame) -> DataFrame:
+    """pibs whose newest stored result predates the newest capture of their profile.
+
+    ``lookups`` holds one row per distinct key, with the time of that capture.
+    """
     written = rows.select(R.pad_tax_id("pib").alias("pib"), "written_at").where(
         F.col("pib").isNotNull()
     ).groupBy("pib").agg(F.max("written_at").alias("last_written"))
-    fetched = (
-        outcomes.where(F.col("status") == "ok").select("pib", "profile_url").distinct()
-        .join(facts.select(F.col("url").alias("profile_url"), "fetched_at"), "profile_url")
-        .groupBy("pib").agg(F.max("fetched_at").alias("last_fetched"))
-    )
+    fetched = lookups.where(F.col("status") == "ok").select("pib", F.col("profile_fetched_at").alias("last_fetched"))
     return written.join(fetched, "pib").where(F.col("last_fetched") > F.col("last_written")).select(
         "pib", "last_written", "last_fetched"
     )

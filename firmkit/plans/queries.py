@@ -44,9 +44,18 @@ def _write_read(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _submitted(spark, base) -> DataFrame:
+    return K.submitted_keys(S.key_lines(spark, base))
+
+
+def _lookups(spark, base) -> DataFrame:
+    return E.lookups(_submitted(spark, base), S.captured_pages(spark, base))
+
+
 def _cleaned_records(spark, base) -> DataFrame:
-    outcomes = _outcomes(spark, base)
-    return J.clean_records(E.enriched_records(outcomes))
+    """Normalised records of the distinct keys that resolve."""
+    found = _lookups(spark, base).where(F.col("status") == "ok").select(*E.RECORD_COLUMNS)
+    return Q.normalise(found).select(*C.RESULT_COLUMNS)
 
 
 def _companies(spark, base) -> DataFrame:
@@ -72,12 +81,12 @@ def repeated_keys(spark, base):
 
 def search_urls(spark, base):
     """The directory search URL of every distinct submitted key."""
-    return K.search_urls(_keys(spark, base))
+    return K.search_urls(_submitted(spark, base))
 
 
 def keys_submitted_daily(spark, base):
     """Per UTC submission day: files, keys, distinct keys and keys never seen before."""
-    return K.keys_submitted_daily(_keys(spark, base))
+    return K.keys_submitted_daily(_submitted(spark, base))
 
 
 def new_keys_to_lookup(spark, base):
@@ -87,12 +96,12 @@ def new_keys_to_lookup(spark, base):
 
 def distinct_keys_approx(spark, base):
     """Estimated distinct keys per key file and overall (HLL sketches)."""
-    return K.distinct_keys_approx(_keys(spark, base))
+    return K.distinct_keys_approx(_submitted(spark, base))
 
 
 def heavy_keys_approx(spark, base):
     """Keys on at least one percent of key lines, with their counts."""
-    return K.heavy_keys_approx(_keys(spark, base))
+    return K.heavy_keys_approx(_submitted(spark, base))
 
 
 def key_file_summary(spark, base):
@@ -270,7 +279,7 @@ def missing_page_urls(spark, base):
 
 def shared_profile_links(spark, base):
     """Profile URLs that two or more distinct keys resolve to."""
-    return E.shared_profile_links(_outcomes(spark, base))
+    return E.shared_profile_links(_lookups(spark, base))
 
 
 def profile_key_mismatch(spark, base):
@@ -372,15 +381,12 @@ def accumulate_runs(spark, base):
 
 def stale_results(spark, base):
     """Companies whose stored result predates the newest capture of their profile."""
-    pages = S.captured_pages(spark, base)
-    outcomes = E.key_outcomes(_keys(spark, base), pages)
-    newest = pages.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
-    return Q.stale_results(S.result_rows(spark, base), outcomes, newest)
+    return Q.stale_results(S.result_rows(spark, base), _lookups(spark, base))
 
 
 def reconcile_results(spark, base):
     """Fields where a fresh cleaned record differs from the stored merged one."""
-    fresh = _cleaned_records(spark, base).drop("seq").distinct()
+    fresh = _cleaned_records(spark, base).distinct()
     stored = Q.merge_results_by_pib(S.result_rows(spark, base))
     return Q.reconcile(fresh, stored)
 
@@ -466,7 +472,7 @@ def profile_changes(spark, base):
 
 def extraction_fill_rates(spark, base):
     """How often each field is found on the current profile pages."""
-    pages = S.captured_pages(spark, base)
+    pages = S.captured_pages(spark, base).where(F.col("url").contains(R.PROFILE_MARKER))
     return H.extraction_fill_rates(P.latest_page_facts(pages, P.parse_partitions(pages)))
 
 

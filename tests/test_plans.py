@@ -3,6 +3,7 @@
 from firmkit.operators import pages as P
 from firmkit.operators import results as Q
 from firmkit.plans import jobs as J
+from firmkit.plans import queries as q
 from firmkit.sources import tables as S
 
 
@@ -26,6 +27,25 @@ def test_one_parse_per_page_branch(spark, data_dir):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_html_is_not_shuffled_by_url(spark, data_dir, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pages = S.captured_pages(spark, f"{data_dir}/sf0.001")
+        facts = P.latest_page_facts(pages, 4, pages.select("url").distinct())
+        facts.collect()
+        facts.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    by_url = [part for part in capsys.readouterr().out.split("\n\n") if "Exchange" in part and "hashpartitioning(url" in part]
+    assert by_url and not any("html#" in part for part in by_url)
+
+
+def test_profile_pages_are_chosen_before_the_parse(spark, data_dir):
+    plan = plan_of(q.extraction_fill_rates(spark, f"{data_dir}/sf0.001")).split("== Initial Plan ==")[0]
+    assert "/firma/" in plan[plan.index("ArrowEvalPython") :]
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     rows = S.result_rows(spark, f"{data_dir}/sf0.001")
     df = Q.quality_audit(rows)
