@@ -121,11 +121,11 @@ def _candidates(classes: DataFrame, parts: int) -> DataFrame:
             if depth < DEPTH:
                 changed = changed | (path[1:, depth] != path[:-1, depth])
                 cuts = np.r_[0, np.flatnonzero(changed) + 1, len(ids)]
-            else:  # documents with equal paths: overlapping runs of neighbours
-                cuts = np.arange(0, len(ids) + SMALL // 2, SMALL // 2)
-            nodes = np.stack([cuts[:-1], np.minimum(cuts[1:] + (SMALL // 2 if depth == DEPTH else 0), len(ids))], 1)
-            inside = np.searchsorted(parts[:, 0], nodes[:, 0], "right") - 1
-            nodes = nodes[(inside >= 0) & (nodes[:, 0] < parts[np.maximum(inside, 0), 1])]
+                nodes = np.stack([cuts[:-1], cuts[1:]], 1)
+                inside = np.searchsorted(parts[:, 0], nodes[:, 0], "right") - 1
+                nodes = nodes[(inside >= 0) & (nodes[:, 0] < parts[np.maximum(inside, 0), 1])]
+            else:  # documents with equal paths: overlapping runs of neighbours from the first one on
+                nodes = np.array([(x, min(x + SMALL, end)) for start, end in parts for x in range(start, end - SMALL // 2, SMALL // 2)])
             large = nodes[:, 1] - nodes[:, 0] > SMALL
             for x, y in nodes[~large & (nodes[:, 1] - nodes[:, 0] > 1)]:
                 found.append(_compare(ids[x:y], sizes[x:y], sketches[x:y]))

@@ -101,6 +101,18 @@ def test_near_duplicates(docs):
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found} == {(d, len(sets[d]), group[d], group[d] == d) for d in sets}
 
 
+def test_every_document_of_a_large_node_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_PATHS", near_duplicates._PATHS[:1])
+    alike = lambda value: bytes([0, 0, 0, value]) * near_duplicates.HASHES
+    rows = [(1000 + i, 100, alike(i)) for i in range(10)] + [(i, 100, alike(99)) for i in range(300)]
+    classes = spark.createDataFrame(rows, "doc_id long, n_shingles long, minima binary")
+    found = near_duplicates._candidates(classes, 1).where("likeness >= 0").collect()
+    group = {i: i for i in range(300)}
+    for a, b in sorted((r.a, r.b) for r in found if r.a < 1000):
+        group[a] = min(group[a], group[b])
+    assert set(group.values()) == {0}
+
+
 def test_simhash(docs):
     rows = sorted(((i, text or "") for i, text in made_up_rows()), reverse=True)
     found = simhash.fingerprint_with_neighbours(docs, parts=4)
