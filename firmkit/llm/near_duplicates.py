@@ -5,12 +5,16 @@ trees orders a few minwise hash functions; documents go down a tree along their
 minimal hashes, so that similar ones tend to take the same path. Nodes with
 many documents branch again, small nodes are compared exhaustively on short
 sketches. Candidates are confirmed on the full shingle sets and joined into
-components. Two documents at the threshold part in one tree in four at the
-first branch, and in all of ``TREES`` trees practically never.
+components. Nodes that stay large after ``CROWDED`` branches hold documents with
+much text in common, which more branches would part at random: those documents
+are compared exhaustively on their full sets, unless links join them already.
+Two documents at the threshold share ``CROWDED`` branches in at least one of the
+``TREES`` trees with a probability of 99.8 %.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +33,10 @@ TREES = 12
 HASHES, DEPTH = 96, 6
 #: Nodes up to this size are compared exhaustively.
 SMALL = 64
+#: Branches after which the documents of a larger node are compared on their full sets.
+CROWDED = 3
+#: Documents of a crowd are compared in tiles of about this number.
+TILE = 1000
 #: Estimated similarity from which a pair is a candidate: over three standard errors below the threshold.
 CANDIDATE = 0.6
 SURE = 0.9
@@ -97,7 +105,10 @@ def _compare(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> np.nda
 
 
 def _candidates(classes: DataFrame, parts: int) -> DataFrame:
-    """Pairs ``a`` > ``b`` with their estimated similarity ``likeness``."""
+    """Pairs ``a`` > ``b`` with their estimated similarity ``likeness``.
+
+    Rows with a negative ``likeness`` name the documents ``a`` of a crowded node ``b``.
+    """
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,6 +141,10 @@ def _candidates(classes: DataFrame, parts: int) -> DataFrame:
             for x, y in nodes[~large & (nodes[:, 1] - nodes[:, 0] > 1)]:
                 found.append(_compare(ids[x:y], sizes[x:y], sketches[x:y]))
             parts = nodes[large]
+            if depth == CROWDED - 1:
+                for x, y in parts:
+                    node = int.from_bytes(hashlib.blake2b(tree[x].tobytes() + path[x, :CROWDED].tobytes(), digest_size=8).digest(), "big", signed=True)
+                    found.append(np.stack([ids[x:y], np.full(y - x, node), np.full(y - x, -1)], 1))
             if not len(parts):
                 break
         pairs = np.concatenate(found)
@@ -158,8 +173,85 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(two, "b").join(one, "a").select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a long, b long")
 
 
-def _sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Full shingle sets of the documents in any pair, written once."""
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each two of the sets share."""
+    n = len(sets)
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(n), [len(s) for s in sets])
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    column = np.cumsum(np.r_[False, shingles[1:] != shingles[:-1]])
+    held = np.bincount(column)
+    both = np.zeros((n, n), np.float32)
+    # Shingles of few documents are counted pair by pair, the others by matrix products.
+    rare = held[column] <= 16
+    few, whose = column[rare], owner[rare]
+    for step in range(1, 16):
+        at = np.flatnonzero(few[step:] == few[:-step])
+        if not len(at):
+            break
+        both += np.bincount(whose[at] * n + whose[at + step], minlength=n * n).reshape(n, n)
+    both += both.T
+    many, whose = np.unique(column[~rare], return_inverse=True)[1], owner[~rare]
+    for first in range(0, int(many.max(initial=-1)) + 1, 4096):
+        x, y = np.searchsorted(many, [first, first + 4096])
+        holds = np.zeros((n, 4096), np.float32)
+        holds[whose[x:y], many[x:y] - first] = 1
+        both += holds @ holds.T
+    return both
+
+
+def _stars(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Links (id, smallest id) that join the documents as the matrix ``linked`` does."""
+    found, left = [np.empty((0, 2), np.int64)], linked.any(1)
+    while left.any():
+        group = np.zeros(len(ids), bool)
+        edge = np.flatnonzero(left)[:1]
+        while len(edge):
+            group[edge] = True
+            edge = np.flatnonzero(linked[edge].any(0) & ~group)
+        left &= ~group
+        found.append(np.stack([ids[group], np.full(group.sum(), ids[group].min())], 1))
+    return np.concatenate(found)
+
+
+def _crowd_links(crowds: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of crowded nodes that ``components`` does not join yet.
+
+    Nodes that share documents make one crowd, so that each two documents are
+    compared once. Each two tiles of a crowd meet in a group of their own, except
+    those of one component.
+    """
+    firsts = crowds.groupBy("b").agg(F.min("a").alias("low"))
+    crowd = connected_components(crowds.join(firsts, "b").select("a", F.col("low").alias("b"))).select(F.col("node").alias("doc_id"), F.col("component").alias("crowd"))
+    members = crowd.join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+    members = materialize(members.select("doc_id", "crowd", F.coalesce("component", "doc_id").alias("component")), "crowds")
+    sizes = materialize(members.groupBy("crowd", "component").count(), "crowd-components")
+    large = sizes.where(F.col("count") > TILE).select("crowd", "component", F.ceil(F.col("count") / TILE).alias("own_tiles"))
+    others = sizes.groupBy("crowd").agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("count") <= TILE, F.col("count")).otherwise(0)).alias("rest"))
+    others = others.where("n > 1").select("crowd", F.greatest(F.ceil(F.col("rest") / TILE), F.lit(1)).alias("tiles"))
+    tiled = members.join(F.broadcast(others), "crowd").join(F.broadcast(large), ["crowd", "component"], "left")
+    alone = F.when(F.col("own_tiles").isNotNull(), F.col("component"))
+    number = F.pmod(F.xxhash64("doc_id"), F.coalesce("own_tiles", "tiles"))
+    tiled = materialize(tiled.select("doc_id", "component", "crowd", alone.alias("alone"), F.xxhash64("crowd", F.col("own_tiles").isNotNull(), F.coalesce(alone, F.lit(0)), number).alias("tile")), "crowd-tiles")
+
+    tiles = tiled.select("crowd", "alone", "tile").distinct()
+    one, two = (tiles.select("crowd", F.col("alone").alias(f"alone_{x}"), F.col("tile").alias(f"tile_{x}")) for x in "ab")
+    meet = one.join(two, "crowd").where("tile_a <= tile_b and (alone_a is null or alone_b is null or alone_a != alone_b)")
+    meet = meet.select(F.explode(F.array_distinct(F.array("tile_a", "tile_b"))).alias("tile"), "tile_a", "tile_b")
+
+    def link(table: pa.Table) -> pa.Table:
+        ids, component = table["doc_id"].to_numpy(), table["component"].to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+        both, size = _common(sets), np.array([len(s) for s in sets])
+        linked = (100 * both >= percent * (size[:, None] + size - both)) & (component[:, None] != component)
+        found = _stars(ids, linked)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return tiled.join(F.broadcast(meet), "tile").join(sets, "doc_id").select("tile_a", "tile_b", "doc_id", "component", "shingles").groupBy("tile_a", "tile_b").applyInArrow(link, "a long, b long")
+
+
+def _sets_of(docs: DataFrame, pairs: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Full shingle sets of the documents in any pair or crowd, written once."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +259,8 @@ def _sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             packed = pa.array([sets[x:y].tobytes() for x, y in zip(offsets, offsets[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], packed], names=["doc_id", "shingles"])
 
-    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowds.select(F.col("a").alias("doc_id")))
+    ids = materialize(ids.distinct(), "paired-ids")
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
     return materialize(texts.mapInArrow(shingle, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
@@ -188,8 +281,9 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     # Documents with equal sets are one class: only its first document is compared.
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.max("minima").alias("minima"))
     classes = materialize(classes, "shingle-classes")
-    pairs = materialize(_candidates(classes.select("doc_id", "n_shingles", "minima"), 2 * bucket_count(docs)), "candidates")
-    sets = _sets_of(docs, pairs)
+    found = materialize(_candidates(classes.select("doc_id", "n_shingles", "minima"), 2 * bucket_count(docs)), "candidates")
+    pairs, crowds = found.where("likeness >= 0"), found.where("likeness < 0").select("a", "b")
+    sets = _sets_of(docs, pairs, crowds)
     # The closest partner of each document joins most of a group; then only pairs across components are left.
     best = pairs.groupBy("a").agg(F.max(F.struct("likeness", (-F.col("b")).alias("b"))).alias("best")).select("a", (-F.col("best.b")).alias("b"))
     links = materialize(_confirm(best, sets, percent), "links")
@@ -197,6 +291,8 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     in_a, in_b = (joined_so_far.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in ("a", "b"))
     rest = pairs.join(in_a, "a", "left").join(in_b, "b", "left").where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).join(best, ["a", "b"], "left_anti")
     links = links.unionByName(_confirm(rest, sets, percent))
+    if not crowds.isEmpty():
+        links = links.unionByName(_crowd_links(crowds, joined_so_far, sets, percent))
     components = connected_components(links).select(F.col("node").alias("class_id"), F.col("component").alias("component_id"))
 
     members = signed.drop("minima").join(classes.select(*same, F.col("doc_id").alias("class_id")), same, "left").join(components, "class_id", "left")

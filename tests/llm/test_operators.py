@@ -113,6 +113,27 @@ def test_every_document_of_a_large_node_is_compared(spark, monkeypatch):
     assert set(group.values()) == {0}
 
 
+@pytest.mark.parametrize("tile", [1000, 90])
+def test_near_duplicates_among_documents_of_one_template(spark, tile, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE", tile)
+    rng = random.Random(4)
+    text = lambda n: [f"w{rng.randint(0, 99999)}" for _ in range(n)]
+    template, rows = text(504), {}
+    for i in range(300):  # any two share 500 shingles of about 700: 0.72
+        rows[i] = template + text(97)
+    for i in range(60):  # and these pairs about 0.77
+        rows[299 - i] = rows[i][:522] + text(79)
+    sets = {i: {tuple(words[a : a + 5]) for a in range(len(words) - 4)} for i, words in rows.items()}
+    group = {i: i for i in rows}
+    for a in rows:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                group[a] = min(group[a], b)
+    assert sum(group[i] != i for i in rows) == 60
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows.items()], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(docs).collect()} == group
+
+
 def test_simhash(docs):
     rows = sorted(((i, text or "") for i, text in made_up_rows()), reverse=True)
     found = simhash.fingerprint_with_neighbours(docs, parts=4)
