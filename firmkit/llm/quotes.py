@@ -3,8 +3,9 @@
 Lines that begin with ``>`` are quotations, once more quoted for each further
 ``>``. The passage a message quotes at the first level is what it answers: its
 normalised text is hashed and joined to the messages whose own text, or whose
-whole text with the quotations in it, has the same hash. Following these links
-gives each message its conversation and its place in it.
+text with the quotations in it, has the same hash. Mail programs often quote only
+the last few levels, so quotations are compared as deep as the answer quotes them.
+Following these links gives each message its conversation and its place in it.
 """
 
 from __future__ import annotations
@@ -36,9 +37,9 @@ def _passage(lines: Column, keep) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.array_join(kept, " ")), r"\s+", " "))
 
 
-def _thread(lines: Column, below: int) -> Column:
-    """Hash of all lines quoted ``below`` times or more, with their levels counted from there."""
-    kept = F.filter(lines, lambda line: line["level"] >= below)
+def _thread(lines: Column, below: int, deepest: Column | None = None) -> Column:
+    """Hash of all lines quoted ``below`` to ``deepest`` times, with their levels counted from ``below``."""
+    kept = F.filter(lines, lambda line: (line["level"] >= below) & (F.lit(True) if deepest is None else line["level"] <= deepest))
     texts = F.transform(kept, lambda line: F.concat((line["level"] - below).cast("string"), F.lit(" "), F.trim(F.regexp_replace(F.lower(line["text"]), r"\s+", " "))))
     return F.xxhash64(F.array_join(texts, "\n"))
 
@@ -47,8 +48,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """``message_id``, ``parent_id`` and the ``text`` without quotations.
 
     The parent is the message quoted at the first level. A message whose whole
-    text, quotations included, is quoted goes before one of which only the own
-    words are. Of several equal ones the smallest id counts, and a parent always has a
+    text, quotations included, is quoted goes before one that is quoted without its
+    deepest levels, and that before one of which only the own words are. Of several equal ones the smallest id counts, and a parent always has a
     smaller id than its answer. Null and empty texts quote nothing and are never
     quoted; messages without a parent have null. Repeated rows repeat.
     """
@@ -58,16 +59,18 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         F.array_join(F.transform(F.filter("lines", lambda line: line["level"] == 0), lambda line: line["text"]), "\n").alias("text"),
         F.when(F.exists("lines", lambda line: line["level"] == 0), F.xxhash64(_passage(F.col("lines"), lambda line: line["level"] == 0))).alias("own"),
         F.when(F.exists("lines", lambda line: line["level"] == 0), _thread(F.col("lines"), 0)).alias("whole"),
+        F.when(F.exists("lines", lambda line: line["level"] == 0), F.transform(F.array_sort(F.array_distinct(F.transform("lines", lambda line: line["level"]))), lambda level: _thread(F.col("lines"), 0, level))).alias("threads"),
         F.when(F.exists("lines", lambda line: line["level"] == 1), F.xxhash64(_passage(F.col("lines"), lambda line: line["level"] == 1))).alias("quoted"),
         F.when(F.exists("lines", lambda line: line["level"] == 1), _thread(F.col("lines"), 1)).alias("quoted_whole"),
     )
     marked = materialize(marked, "quotations")
-    linked = marked
-    for key, quoted, found in (("whole", "quoted_whole", "by_whole"), ("own", "quoted", "by_own")):
+    linked = marked.drop("threads")
+    threads = marked.select("message_id", F.explode("threads").alias("thread"))
+    for offered, key, quoted, found in ((marked, "whole", "quoted_whole", "by_whole"), (threads, "thread", "quoted_whole", "by_thread"), (marked, "own", "quoted", "by_own")):
         # One row per text: a first message that very many conversations share is joined once.
-        firsts = marked.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(quoted)).agg(F.min("message_id").alias(found))
+        firsts = offered.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(quoted)).agg(F.min("message_id").alias(found))
         linked = linked.join(firsts, quoted, "left")
-    earlier = [F.when(F.col(found) < F.col("message_id"), F.col(found)) for found in ("by_whole", "by_own")]
+    earlier = [F.when(F.col(found) < F.col("message_id"), F.col(found)) for found in ("by_whole", "by_thread", "by_own")]
     return linked.select("message_id", F.coalesce(*earlier).alias("parent_id"), "text")
 
 

@@ -191,6 +191,17 @@ def test_conversations(spark):
     assert found[4][:3] == found[4][:0] + (None, 4, 0) and found[8] == (None, 8, 0, "Hm.") and found[6][0] is None
 
 
+def test_equal_replies_are_told_apart_by_what_they_quote(spark):
+    # Invented messages, each with the two before it quoted.
+    rows = []
+    for first, turns in ((10, ["Tea?", "Yes.", "Green?", "Yes.", "Now?"]), (20, ["Cake?", "Yes.", "Plum?", "Yes.", "Today?"])):
+        for i, text in enumerate(turns):
+            quoted = [f"{'>' * back} {turns[i - back]}" for back in (1, 2) if back <= i]
+            rows.append((first + i, "\n".join([text, *quoted])))
+    found = quotes.build_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: (r.conversation_id, r.depth) for r in found} == {i: (i // 10 * 10, i % 10) for i, _ in rows}
+
+
 def test_classifiers_on_held_out_labels(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     docs, labels = spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/labels.parquet")
