@@ -1,13 +1,13 @@
-"""Removing later copies of byte strings with longest-previous-factor arrays.
+"""Removing later copies of byte strings by sorting the suffixes of a corpus.
 
-The suffixes of the corpus are sorted in buckets. All strings of ``length``
+The suffixes are sorted in buckets. All strings of ``length``
 bytes with the same smallest ``SEED``-byte hash share a bucket, so equal ones
 meet; runs of neighbouring strings with the same smallest hash travel as one
 segment of text. Only segments whose smallest hash occurs in more than one
-document travel at all. A bucket builds the suffix array of its segments and,
-from the previous and next suffixes of smaller documents, whether the longest
-earlier match of each suffix reaches ``length`` bytes. Documents then drop what
-such matches cover.
+document travel at all. A bucket sorts the suffixes of its segments by their
+first ``length`` bytes. In each run of equal ones, those of all documents but the
+smallest have an earlier match of that length: a longest-previous-factor array
+would hold ``length`` or more there. Documents then drop what such matches cover.
 
 The same segment in many documents of a block travels once, for its first
 document: every later one is covered whole. Segments of a hash that very many
