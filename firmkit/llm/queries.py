@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmkit.llm import byte_bpe, decontamination, licences, near_duplicates, quality, repeated_windows, simhash, suffix_dedup, toxicity
+from firmkit.llm import byte_bpe, decontamination, licences, near_duplicates, quality, repeated_windows, simhash, suffix_dedup, token_automaton, toxicity
 from firmkit.session import materialize
 from firmkit.sources.tables import read_table
 
@@ -63,6 +63,12 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return byte_bpe.encode_documents(read_table(spark, tables_dir, "documents"), ranks, digests=True)
 
 
+def automaton_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of every document by the token automaton of the tokenizer in ``$TOKENIZER_DIR``, and the text they decode to."""
+    automaton = token_automaton.compile_merges(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_bytes())
+    return token_automaton.encode_documents(read_table(spark, tables_dir, "documents"), automaton, digests=True)
+
+
 def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprints of every document and an edited copy.
 
