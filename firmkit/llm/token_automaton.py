@@ -265,8 +265,10 @@ class TokenCoder:
         return b"".join(map(self._label.__getitem__, ids.split(",") if ids else [])).decode("utf-8", "replace")
 
 
-#: One coder per vocabulary and worker process, so that known words outlive a task.
-shared_coder = functools.lru_cache(maxsize=2)(TokenCoder)
+@functools.lru_cache(maxsize=2)
+def shared_coder(automaton: TokenAutomaton) -> TokenCoder:
+    """One coder per vocabulary and worker process, so that known words outlive a task."""
+    return TokenCoder(automaton)
 
 
 def encode_documents(docs: DataFrame, automaton: TokenAutomaton, digests: bool = False) -> DataFrame:
