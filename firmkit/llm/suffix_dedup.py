@@ -5,9 +5,9 @@ bytes with the same smallest ``SEED``-byte hash share a bucket, so equal ones
 meet; runs of neighbouring strings with the same smallest hash travel as one
 segment of text. Only segments whose smallest hash occurs in more than one
 document travel at all. A bucket sorts the suffixes of its segments by their
-first ``length`` bytes. In each run of equal ones, those of all documents but the
-smallest have an earlier match of that length: a longest-previous-factor array
-would hold ``length`` or more there. Documents then drop what such matches cover.
+first ``length`` bytes. The longest match of a suffix with an earlier document is
+with the previous or the next one of a smaller document in this order; where it
+reaches ``length`` bytes, the document drops what the match covers.
 
 The same segment in many documents of a block travels once, for its first
 document: every later one is covered whole. Segments of a hash that very many
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmkit.llm import exchange as ex
-from firmkit.llm.textbytes import byte_hashes, document_slices, joined, mix, prefix_sums, release_memory, string_hash
+from firmkit.llm.textbytes import byte_hashes, document_slices, joined, prefix_sums, release_memory, string_hash
 
 SEED = 20
 #: Longest run of string starts in one segment.
@@ -37,7 +37,7 @@ OFTEN = 2000
 #: at the ends of a passage that many documents hold, each adds a segment of its own.
 CROWDED = 16
 #: Suffixes that are sorted at a time.
-AT_ONCE = 400_000
+AT_ONCE = 250_000
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -140,30 +140,8 @@ def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def has_previous_factor(data: np.ndarray, suffixes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """Whether the longest match of each suffix with one of a smaller owner reaches ``length`` bytes.
-
-    Sorts the suffixes by their first ``length`` bytes; two suffixes match that
-    far when all neighbours between them do. Within such a stretch of the suffix
-    array, the smallest owner before or after a suffix is its previous or next
-    smaller one, if there is any.
-    """
-    eights = np.lib.stride_tricks.sliding_window_view(np.concatenate([data, np.zeros(8, np.uint8)]), 8)
-    if len(suffixes) > AT_ONCE:
-        # Equal strings begin alike: the array is built in parts by the first eight bytes.
-        parts = len(suffixes) // AT_ONCE + 2
-        part = np.concatenate([(mix(eights[x].view(">u8").ravel().astype(np.uint64)) % np.uint64(parts)).astype(np.int16) for x in np.array_split(suffixes, parts)])
-        earlier = np.zeros(len(suffixes), bool)
-        for i in range(parts):
-            own = np.flatnonzero(part == i)
-            earlier[own] = _sorted_part(eights, suffixes[own], owners[own], length)
-        return earlier
-    return _sorted_part(eights, suffixes, owners, length)
-
-
-def _sorted_part(eights: np.ndarray, suffixes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    if not len(suffixes):
-        return np.zeros(0, bool)
+def _suffix_order(eights: np.ndarray, suffixes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes by their first ``length`` bytes, and whether each equals the one before it so far."""
     steps = [*range(0, length - 7, 8), *[length - 8] * bool(length % 8)]
 
     def key(step: int) -> np.ndarray:
@@ -173,18 +151,83 @@ def _sorted_part(eights: np.ndarray, suffixes: np.ndarray, owners: np.ndarray, l
     order = np.arange(len(suffixes), dtype=np.int32)
     for step in reversed(steps):
         order = order[np.argsort(key(step), kind="stable")]
-    same = np.ones(max(0, len(order) - 1), bool)
+    same = np.ones(len(order), bool)
+    same[:1] = False
     for step in steps:
         found = key(step)
-        same &= found[1:] == found[:-1]
-    heads = np.flatnonzero(np.r_[True, ~same])
+        same[1:] &= found[1:] == found[:-1]
+    return order, same
+
+
+def _previous_smaller(owners: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Place of the closest earlier entry with a smaller owner that is joined to each one by equal neighbours; -1 without any.
+
+    An entry points at its neighbour first. While that has no smaller owner, it goes on
+    to where the neighbour points, so that steps grow.
+    """
+    to = np.where(same, np.arange(len(owners)) - 1, -1)
+    larger = np.flatnonzero(same)
+    while len(larger := larger[(to[larger] >= 0) & (owners[to[larger]] >= owners[larger])]):
+        to[larger] = to[to[larger]]
+    return to
+
+
+def has_previous_factor(data: np.ndarray, suffixes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """Whether the longest match of each suffix with one of a smaller owner reaches ``length`` bytes.
+
+    In the order of the suffixes, the longest such match is with the previous or the
+    next one of a smaller owner.
+    """
+    eights = np.lib.stride_tricks.sliding_window_view(np.concatenate([data, np.zeros(8, np.uint8)]), 8)
+    order, same = _suffix_order(eights, suffixes, length)
     owned = owners[order]
-    smallest = np.repeat(np.minimum.reduceat(owned, heads), np.diff(np.r_[heads, len(order)]))
+    previous = _previous_smaller(owned, same)
+    # The next smaller one is the previous one of the reversed order.
+    following = _previous_smaller(owned[::-1], np.r_[False, same[:0:-1]][: len(same)])[::-1]
     earlier = np.empty(len(order), bool)
-    earlier[order] = smallest < owned
+    earlier[order] = (previous >= 0) | (following >= 0)
     return earlier
 
 
+class _Bucket:
+    """Segments that a bucket got, numbered as they came; the strings in them are numbered on."""
+
+    def __init__(self, packed: pa.ChunkedArray, length: int):
+        self.length, views = length, [np.frombuffer(data.as_buffer(), np.uint8) for data in packed]
+        counts = [int(view[:8].view(np.int64)[0]) for view in views]
+        self.owner = np.concatenate([view[8 : 8 + 8 * n].view(np.int64) for view, n in zip(views, counts)])
+        size = np.concatenate([view[8 + 8 * n : 8 + 9 * n] for view, n in zip(views, counts)]).astype(np.int64)
+        self.text = np.concatenate([view[8 + 9 * n :] for view, n in zip(views, counts)])
+        self.begin = np.cumsum(size + length - 1) - size - length + 1
+        self.first = np.r_[0, np.cumsum(size)]
+        self.ends = self.first[np.cumsum(counts)]
+
+    def hashes(self) -> np.ndarray:
+        """Half of a hash of every string; equal strings have equal ones."""
+        found = np.empty(self.first[-1], np.uint32)
+        for x in range(0, len(self.begin), AT_ONCE // RUN):
+            y = min(x + AT_ONCE // RUN, len(self.begin))
+            base = self.begin[x]
+            sums = prefix_sums(byte_hashes(self.text[base : self.begin[y] if y < len(self.begin) else None]))
+            at = _stretches(self.begin[x:y] - base, np.diff(self.first[x : y + 1]))
+            found[self.first[x] : self.first[y]] = string_hash(sums, at, at + self.length) >> np.uint64(32)
+        return found
+
+    def earlier(self) -> np.ndarray:
+        """Whether an earlier document holds each string; only some strings are sorted at a time."""
+        hashes, earlier = self.hashes(), np.zeros(self.first[-1], bool)
+        parts = len(hashes) // AT_ONCE + 1
+        part = (hashes % np.uint32(parts)).astype(np.uint16)
+        for i in range(parts):
+            own = np.flatnonzero(part == i).astype(np.int32)
+            own = own[np.argsort(hashes[own])]
+            twice = hashes[own[1:]] == hashes[own[:-1]]
+            own = own[np.r_[False, twice] | np.r_[twice, False]] if len(own) else own
+            segment = np.searchsorted(self.first, own, "right") - 1
+            earlier[own] = has_previous_factor(self.text, self.begin[segment] + own - self.first[segment], self.owner[segment], self.length)
+        return earlier
+
+
 def covered_by_earlier_documents(docs: DataFrame, length: int = 50, blocks: int | None = None, keep_columns: bool = False) -> DataFrame:
     """Texts without the bytes that earlier documents hold already.
 
@@ -226,19 +269,9 @@ def covered_by_earlier_documents(docs: DataFrame, length: int = 50, blocks: int
 
     def match(table: pa.Table) -> pa.Table:
         """Per message: one bit for each string, set if an earlier document holds it."""
-        owners, sizes, texts, counts, rows = [], [], [], [], []
-        for data in table["data"].to_pylist():
-            count = int(np.frombuffer(data, np.int64, 1)[0])
-            owners.append(np.frombuffer(data, np.int64, count, 8))
-            sizes.append(np.frombuffer(data, np.uint8, count, 8 + 8 * count).astype(np.int64))
-            texts.append(np.frombuffer(data, np.uint8, offset=8 + 9 * count))
-            counts.append(int(sizes[-1].sum()))
-        size = np.concatenate(sizes)
-        begin = np.cumsum(size + length - 1) - size - length + 1
-        earlier = has_previous_factor(np.concatenate(texts), _stretches(begin, size), np.repeat(np.concatenate(owners), size), length)
-        for block, bucket, bits in zip(table["block"].to_pylist(), table["bucket"].to_pylist(), np.split(earlier, np.cumsum(counts)[:-1])):
-            rows.append((block, 4, bucket, np.packbits(bits).tobytes()))
-        return ex.messages(rows)
+        bucket = _Bucket(table["data"], length)
+        earlier = bucket.earlier()
+        return ex.messages([(block, 4, to, np.packbits(bits).tobytes()) for block, to, bits in zip(table["block"].to_pylist(), table["bucket"].to_pylist(), np.split(earlier, bucket.ends[:-1]))])
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
         if not table.num_rows:

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from firmkit.llm import byte_bpe, decontamination, licences, near_duplicates, quality, quotes, repeated_windows, simhash, suffix_dedup, toxicity
@@ -60,13 +61,7 @@ def test_repeated_windows(docs):
 def test_earlier_copies(docs, crowded, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
     if crowded == 2:
-        import numpy as np
-
-        data = np.frombuffer(b"abcdefgh" * 40, np.uint8)
-        starts, owners = np.arange(200), np.arange(200) % 7
-        whole = suffix_dedup.has_previous_factor(data, starts, owners, 50)
-        monkeypatch.setattr(suffix_dedup, "AT_ONCE", 20)
-        assert (suffix_dedup.has_previous_factor(data, starts, owners, 50) == whole).all() and whole.any()
+        monkeypatch.setattr(suffix_dedup, "AT_ONCE", 2000)
     rows = [(doc_id, (text or "").encode()) for doc_id, text in made_up_rows()]
     first = {}
     for doc_id, data in rows:
@@ -84,6 +79,20 @@ def test_earlier_copies(docs, crowded, monkeypatch):
     assert all(r.others.block == r.doc_id for r in found)
 
 
+def test_previous_factors():
+    rng = np.random.default_rng(3)
+    data = rng.choice(np.frombuffer(b"aab", np.uint8), 3000)
+    starts, owners = np.arange(2900), rng.integers(0, 40, 2900)
+    strings = [data[at : at + 28].tobytes() for at in starts]
+    first = {}
+    for string, owner in zip(strings, owners):
+        first[string] = min(first.get(string, owner), owner)
+    periodic = np.frombuffer(b"abcdefgh" * 400, np.uint8)
+    assert suffix_dedup.has_previous_factor(data, starts, owners, 28).tolist() == [first[s] < o for s, o in zip(strings, owners)]
+    least = [min(owners[at % 8 : 2900 : 8]) for at in starts]
+    assert suffix_dedup.has_previous_factor(periodic, starts, owners, 50).tolist() == [x < o for x, o in zip(least, owners)]
+
+
 def test_near_duplicates(docs):
     rows = dict(made_up_rows())
     sets = {}
