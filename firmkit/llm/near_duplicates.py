@@ -39,7 +39,6 @@ CROWDED = 3
 TILE = 1000
 #: Estimated similarity from which a pair is a candidate: over three standard errors below the threshold.
 CANDIDATE = 0.6
-SURE = 0.9
 #: Documents with a candidate up to this number are broadcast to the texts; beyond it both sides are shuffled.
 BROADCAST_IDS = 2_000_000
 
@@ -88,19 +87,22 @@ def _signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, "doc_id long, n_shingles long, set_a long, set_b long, minima binary")
 
 
-def _compare(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+def _compare(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, joined_in: np.ndarray | None) -> np.ndarray:
     """Candidate pairs (larger id, smaller id, estimate in thousandths) of one small node.
 
-    Every document keeps its first near-identical one; of the other candidates,
-    those whose first ones differ. That joins the node as all pairs would.
+    Gives each document its closest one with a smaller id, or else its closest one at
+    all. Once components are known, gives all candidates of different components.
     """
     equal = (sketches[:, None] == sketches[None]).mean(2)
     estimate = (equal - 1 / 256) / (1 - 1 / 256)
     estimate[np.minimum(sizes[:, None], sizes) < 0.75 * np.maximum(sizes[:, None], sizes)] = 0
-    first = (estimate >= SURE).argmax(1)
-    x, y = np.nonzero(np.triu(estimate >= CANDIDATE, 1) & (first[:, None] != first))
-    own = np.flatnonzero(first != np.arange(len(ids)))
-    x, y = np.r_[x, own], np.r_[y, first[own]]
+    np.fill_diagonal(estimate, 0)
+    if joined_in is None:
+        x, smaller = np.arange(len(ids)), np.where(ids < ids[:, None], estimate, 0)
+        y = np.where(smaller.max(1) >= CANDIDATE, smaller.argmax(1), estimate.argmax(1))
+        x, y = x[found := estimate[x, y] >= CANDIDATE], y[found]
+    else:
+        x, y = np.nonzero(np.triu(estimate >= CANDIDATE, 1) & (joined_in[:, None] != joined_in))
     return np.stack([np.maximum(ids[x], ids[y]), np.minimum(ids[x], ids[y]), (estimate[x, y] * 1000).astype(np.int64)], 1)
 
 
@@ -108,7 +110,9 @@ def _candidates(classes: DataFrame, parts: int) -> DataFrame:
     """Pairs ``a`` > ``b`` with their estimated similarity ``likeness``.
 
     Rows with a negative ``likeness`` name the documents ``a`` of a crowded node ``b``.
+    With a column ``component``, only pairs across components are given.
     """
+    more = ["component"] if "component" in classes.columns else []
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +120,7 @@ def _candidates(classes: DataFrame, parts: int) -> DataFrame:
             sketch = pa.array([row.tobytes() for row in (minima & 0xFF).astype(np.uint8)], pa.binary())
             for tree, path in enumerate(_PATHS):
                 steps = pa.array([row.tobytes() for row in minima[:, path].astype(">u4")], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(minima), tree, np.int32)), steps, batch["doc_id"], batch["n_shingles"], sketch], names=["tree", "path", "doc_id", "n_shingles", "sketch"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(minima), tree, np.int32)), steps, batch["doc_id"], batch["n_shingles"], sketch, *(batch[c] for c in more)], names=["tree", "path", "doc_id", "n_shingles", "sketch", *more])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [batch for batch in batches if batch.num_rows]
@@ -126,6 +130,7 @@ def _candidates(classes: DataFrame, parts: int) -> DataFrame:
         ids, sizes, tree = (table[c].to_numpy() for c in ("doc_id", "n_shingles", "tree"))
         path = np.frombuffer(b"".join(table["path"].to_pylist()), ">u4").reshape(-1, DEPTH)
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES)
+        joined_in = table["component"].to_numpy() if more else None
         found = [np.empty((0, 3), np.int64)]
         parts, changed = np.array([[0, len(ids)]]), tree[1:] != tree[:-1]
         for depth in range(DEPTH + 1):
@@ -139,9 +144,9 @@ def _candidates(classes: DataFrame, parts: int) -> DataFrame:
                 nodes = np.array([(x, min(x + SMALL, end)) for start, end in parts for x in range(start, end - SMALL // 2, SMALL // 2)])
             large = nodes[:, 1] - nodes[:, 0] > SMALL
             for x, y in nodes[~large & (nodes[:, 1] - nodes[:, 0] > 1)]:
-                found.append(_compare(ids[x:y], sizes[x:y], sketches[x:y]))
+                found.append(_compare(ids[x:y], sizes[x:y], sketches[x:y], joined_in[x:y] if more else None))
             parts = nodes[large]
-            if depth == CROWDED - 1:
+            if depth == CROWDED - 1 and not more:
                 for x, y in parts:
                     node = int.from_bytes(hashlib.blake2b(tree[x].tobytes() + path[x, :CROWDED].tobytes(), digest_size=8).digest(), "big", signed=True)
                     found.append(np.stack([ids[x:y], np.full(y - x, node), np.full(y - x, -1)], 1))
@@ -150,7 +155,7 @@ def _candidates(classes: DataFrame, parts: int) -> DataFrame:
         pairs = np.concatenate(found)
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in np.ascontiguousarray(pairs.T)], names=["a", "b", "likeness"])
 
-    paths = classes.mapInArrow(descend, "tree int, path binary, doc_id long, n_shingles long, sketch binary")
+    paths = classes.mapInArrow(descend, "tree int, path binary, doc_id long, n_shingles long, sketch binary" + ", component long" * len(more))
     # A range never ends within a path unless very many documents share all of it.
     sorted_paths = paths.repartitionByRange(parts, "tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
     return sorted_paths.mapInArrow(compare, "a long, b long, likeness long").where("a != b").distinct()
@@ -288,8 +293,9 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     best = pairs.groupBy("a").agg(F.max(F.struct("likeness", (-F.col("b")).alias("b"))).alias("best")).select("a", (-F.col("best.b")).alias("b"))
     links = materialize(_confirm(best, sets, percent), "links")
     joined_so_far = materialize(connected_components(links), "components")
-    in_a, in_b = (joined_so_far.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in ("a", "b"))
-    rest = pairs.join(in_a, "a", "left").join(in_b, "b", "left").where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).join(best, ["a", "b"], "left_anti")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(joined_so_far.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    paired = classes.join(paired, "doc_id").select("doc_id", "n_shingles", "minima", F.coalesce("component", "doc_id").alias("component"))
+    rest = materialize(_candidates(paired, 2 * bucket_count(docs)), "candidates-across")
     links = links.unionByName(_confirm(rest, sets, percent))
     if not crowds.isEmpty():
         links = links.unionByName(_crowd_links(crowds, joined_so_far, sets, percent))
