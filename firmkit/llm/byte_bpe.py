@@ -23,10 +23,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmkit.llm.textbytes import release_memory
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries kept per worker in each memo; a full memo is emptied, never wrong.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 200_000
+#: Documents whose ids are held at a time.
+AT_ONCE = 500
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -216,7 +220,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, digests: bool = False) -
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = shared_coder(rank_file)
-        for batch in batches:
+        for batch in (whole.iloc[x : x + AT_ONCE] for whole in batches for x in range(0, len(whole), AT_ONCE)):
             rows = []
             for text in batch["text"]:
                 ids = bpe.encode(text)
@@ -226,6 +230,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, digests: bool = False) -
                     rows.append((len(ids), ids.astype(np.int32)))
             columns = ["n_tokens", "ids_sha256", "decoded_sha256"] if digests else ["n_tokens", "ids"]
             yield pd.concat([batch[["doc_id"]], pd.DataFrame(rows, columns=columns, index=batch.index)], axis=1)
+        release_memory()
 
     narrow = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
