@@ -18,6 +18,8 @@ folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ STATUSES = ("ok", "no_search_page", "no_link", "no_profile_page", "parse_error")
 RECORD_COLUMNS = ("pib", *FIELDS)
 #: What the two lookups read of a page.
 SEARCH_FACTS = ("url", "html_missing", "blocked", "profile_link")
-PROFILE_FACTS = ("url", "html_missing", "fetched_at", *FIELDS)
+PROFILE_FACTS = ("url", "page_id", "html_missing", "fetched_at", *FIELDS)
 
 
 def page_facts(pages: DataFrame, urls: DataFrame, columns: tuple[str, ...], job: str) -> DataFrame:
@@ -56,8 +58,9 @@ def resolve(wanted: DataFrame, search_facts: DataFrame, profile_facts: DataFrame
         F.col("profile_link"),
     )
     profile = profile_facts.select(
-        F.col("url").alias("profile_link"),
+        F.col("url").alias("joined_link"),
         F.lit(True).alias("profile_found"),
+        F.col("page_id").alias("profile_page_id"),
         F.col("html_missing").alias("profile_missing"),
         F.col("fetched_at").alias("profile_fetched_at"),
         *[F.col(f) for f in FIELDS],
@@ -66,7 +69,9 @@ def resolve(wanted: DataFrame, search_facts: DataFrame, profile_facts: DataFrame
     step = step.withColumn(
         "profile_link", F.when(~F.col("search_missing"), F.col("profile_link"))
     )
-    both = step.join(profile, "profile_link", "left")
+    # Keys without a link match no page; a link of their own keeps them from sharing one partition.
+    own = F.concat(F.lit("no link: "), "pib")
+    both = step.withColumn("joined_link", F.coalesce("profile_link", own)).join(profile, "joined_link", "left")
     status = (
         F.when(F.col("search_found").isNull(), F.lit("no_search_page"))
         .when(F.col("search_missing"), F.lit("parse_error"))
@@ -83,10 +88,26 @@ def resolve(wanted: DataFrame, search_facts: DataFrame, profile_facts: DataFrame
         F.col("profile_link").alias("profile_url"),
         F.coalesce("blocked", F.lit(False)).alias("blocked"),
         F.when(ok, F.col("profile_fetched_at")).alias("profile_fetched_at"),
+        F.when(ok, F.col("profile_page_id")).alias("profile_page_id"),
         *[F.when(ok, F.col(f)).alias(f) for f in FIELDS],
     )
 
 
+def look_up(wanted: DataFrame, facts_of: Callable[[DataFrame, tuple[str, ...], str], DataFrame]) -> DataFrame:
+    """The lookup outcome of every wanted key (``pib``, ``search_url``).
+
+    ``facts_of`` takes a table of URLs, the columns to read of their newest
+    captures and a name for the copy that it writes: first for the search
+    pages, then for the profile pages that their first links name.
+    """
+    searches = wanted.select(F.col("search_url").alias("url")).distinct()
+    search_facts = facts_of(searches, SEARCH_FACTS, "search_facts")
+    links = search_facts.where(~F.col("html_missing") & F.col("profile_link").isNotNull()).select(
+        F.col("profile_link").alias("url")
+    ).distinct()
+    return resolve(wanted, search_facts, facts_of(links, PROFILE_FACTS, "profile_facts"))
+
+
 def lookups(keys: DataFrame, pages: DataFrame, root: str = R.DIRECTORY_ROOT) -> DataFrame:
     """The lookup outcome of every distinct key and, when ok, its fields.
 
@@ -97,13 +118,7 @@ def lookups(keys: DataFrame, pages: DataFrame, root: str = R.DIRECTORY_ROOT) ->
     wanted = materialize(
         keys.select("pib").distinct().withColumn("search_url", R.search_url("pib", root)), "wanted_keys"
     )
-    searches = wanted.select(F.col("search_url").alias("url")).distinct()
-    search_facts = page_facts(pages, searches, SEARCH_FACTS, "search_facts")
-    links = search_facts.where(~F.col("html_missing") & F.col("profile_link").isNotNull()).select(
-        F.col("profile_link").alias("url")
-    ).distinct()
-    profile_facts = page_facts(pages, links, PROFILE_FACTS, "profile_facts")
-    return resolve(wanted, search_facts, profile_facts)
+    return look_up(wanted, lambda urls, columns, job: page_facts(pages, urls, columns, job))
 
 
 def key_outcomes(keys: DataFrame, pages: DataFrame, root: str = R.DIRECTORY_ROOT) -> DataFrame:

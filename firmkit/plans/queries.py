@@ -19,10 +19,12 @@ from firmkit.operators import history as H
 from firmkit.operators import keys as K
 from firmkit.operators import pages as P
 from firmkit.operators import results as Q
+from firmkit.operators import verify as V
 from firmkit.plans import jobs as J
 from firmkit.session import materialize, new_run_dir
 from firmkit.sources import result_csv as C
 from firmkit.sources import tables as S
+from firmkit.streaming import arrivals as SA
 from firmkit.streaming import jobs as SJ
 
 
@@ -282,6 +284,11 @@ def shared_profile_links(spark, base):
     return E.shared_profile_links(_lookups(spark, base))
 
 
+def verified_companies(spark, base):
+    """Per submitted tax ID, the search result whose profile shows that ID, and its record."""
+    return V.verified_companies(_submitted(spark, base), S.captured_pages(spark, base))
+
+
 def profile_key_mismatch(spark, base):
     """ok keys whose profile never shows the key; written to a review folder."""
     pages = S.captured_pages(spark, base)
@@ -497,13 +504,20 @@ def clean_results_stream(spark, base):
 
 
 def enrich_stream(spark, base):
-    """Key lines enriched as they arrive against lookup tables built from the pages."""
+    """Key lines enriched as they arrive against the facts of the pages captured so far."""
     out = new_run_dir(spark, "enrich_stream")
-    SJ.write_lookup_tables(S.captured_pages(spark, base), f"{out}/lookup")
-    SJ.run_key_enricher(spark, *_stream_args(spark, base, "key_lines"), f"{out}/lookup", out)
+    SA.update_page_facts(spark, *_stream_args(spark, base, "captured_pages"), f"{out}/facts")
+    SJ.run_key_enricher(spark, *_stream_args(spark, base, "key_lines"), f"{out}/facts", out)
     return SJ.enriched_stream_records(spark, out)
 
 
+def enrich_as_pages_arrive(spark, base):
+    """Key lines and captures both taken in as they arrive; keys wait for their pages, newer captures refresh records."""
+    out = new_run_dir(spark, "enrich_as_pages_arrive")
+    SA.enrich_arrivals(spark, *_stream_args(spark, base, "key_lines"), *_stream_args(spark, base, "captured_pages"), out)
+    return SA.enriched_arrivals(spark, out)
+
+
 def profile_extract_stream(spark, base):
     """Current record per profile URL, upserted as captures arrive."""
     out = new_run_dir(spark, "profile_extract_stream")
