@@ -281,3 +281,75 @@ def parse_html(html: Column | str, base: Column | str) -> Column:
     html = F.col(html) if isinstance(html, str) else html
     base = F.col(base) if isinstance(base, str) else base
     return _parse_once(html, base)
+
+
+# --- tables ---------------------------------------------------------------------
+
+STATEMENT_CLASS = "fin"
+STATEMENTS_TYPE = T.ArrayType(T.ArrayType(T.ArrayType(T.StringType())))
+
+
+class StatementReader(PageReader):
+    """Also collects the cells of ``table`` elements with class token ``fin``.
+
+    A row belongs to the innermost open table. A row without an end tag of its own has
+    no cells, as a cut page may have lost some.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.tables: list[list[tuple[_Element, list[_Element]]]] = []
+        self.open_tables: list[tuple[_Element, list | None]] = []
+        self.ended: set[_Element] = set()
+
+    def _open(self, tag, attr_list):
+        super()._open(tag, attr_list)
+        el = self.stack[-1]
+        if tag == "table":
+            wanted = STATEMENT_CLASS in _class_tokens({k: v or "" for k, v in reversed(attr_list)})
+            self.open_tables.append((el, [] if wanted else None))
+            if wanted:
+                self.tables.append(self.open_tables[-1][1])
+        elif self.open_tables and self.open_tables[-1][1] is not None:
+            rows = self.open_tables[-1][1]
+            if tag == "tr":
+                rows.append((el, []))
+            elif tag in ("td", "th") and rows and rows[-1][0].end is None:
+                rows[-1][1].append(el)
+
+    def _close_top(self):
+        if self.open_tables and self.open_tables[-1][0] is self.stack[-1]:
+            self.open_tables.pop()
+        super()._close_top()
+
+    def handle_endtag(self, tag):
+        if tag == "tr" and self.open_names[tag]:
+            self.ended.add(next(el for el in reversed(self.stack) if el.name == tag))
+        super().handle_endtag(tag)
+
+    def statements(self) -> list[list[list[str]]]:
+        """Per table, per row, the texts of the cells."""
+        self.close()
+        self.flush()
+        text = "".join(self.pieces)
+        return [[[text[c.start : c.end] for c in cells] if row in self.ended else [] for row, cells in rows] for rows in self.tables]
+
+
+def page_statements(html: str | None) -> list[list[list[str]]]:
+    """Statement tables of one page; none for a missing or unreadable one."""
+    try:
+        reader = StatementReader()
+        reader.feed(html or "")
+        return reader.statements()
+    except Exception:  # a bad page must not fail the batch
+        return []
+
+
+@pandas_udf(STATEMENTS_TYPE)
+def _statements_batch(html: pd.Series) -> pd.Series:
+    return html.map(page_statements)
+
+
+def parse_statements(html: Column | str) -> Column:
+    """Array of statement tables, each an array of rows of cell texts."""
+    return _statements_batch.asNondeterministic()(html)

@@ -145,26 +145,38 @@ def conflicting_field_values(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def merge_results_by_pib(rows: DataFrame) -> DataFrame:
-    """One row per normalised pib: the newest written row, and files seen.
+#: Stored form of merged results: the newest row of each company in each file.
+BY_SOURCE = "pib string, source_file string, newest struct<written_at: timestamp, " + ", ".join(
+    f"{c}: string" for c in VALUE_COLUMNS if c != "pib"
+) + ">"
+
+
+def merge_by_source(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored results (:data:`BY_SOURCE`) with result rows merged in, normalised; rows without a pib are left out.
 
-    Computed as an aggregate (max of a struct led by written_at), so the
-    newest row is picked map-side before the shuffle and a pib present in
-    every file does not gather all its rows in one task.
+    A maximum per company and file, so rows may come in any order and repeatedly.
     """
     cleaned = clean_results(rows).where(F.col("pib").isNotNull() & (F.col("pib") != ""))
-    newest = cleaned.groupBy("pib").agg(
-        F.max(F.struct("written_at", *[c for c in VALUE_COLUMNS if c != "pib"])).alias("r")
+    new = cleaned.select(
+        "pib", "source_file", F.struct("written_at", *[c for c in VALUE_COLUMNS if c != "pib"]).alias("newest")
     )
-    seen = cleaned.select("pib", "source_file").distinct().groupBy("pib").agg(
-        F.count(F.lit(1)).alias("sources_seen")
-    )
-    return newest.join(seen, "pib").select(
+    return stored.unionByName(new).groupBy("pib", "source_file").agg(F.max("newest").alias("newest"))
+
+
+def companies_by_pib(by_source: DataFrame) -> DataFrame:
+    """One row per company: its newest written row, and the number of files that hold it."""
+    newest = by_source.groupBy("pib").agg(F.max("newest").alias("r"), F.count(F.lit(1)).alias("sources_seen"))
+    return newest.select(
         "pib", *[F.col(f"r.{c}").alias(c) for c in VALUE_COLUMNS if c != "pib"],
         F.col("r.written_at").alias("written_at"), "sources_seen",
     )
 
 
+def merge_results_by_pib(rows: DataFrame) -> DataFrame:
+    """One row per normalised pib: the newest written row, and files seen."""
+    return companies_by_pib(merge_by_source(rows.sparkSession.createDataFrame([], BY_SOURCE), rows))
+
+
 def accumulate(old_rows: DataFrame, new_records: DataFrame) -> DataFrame:
     """Bag union of earlier result rows and a new run's records, tagged by origin."""
     old = old_rows.select(F.lit("old").alias("origin"), *VALUE_COLUMNS)

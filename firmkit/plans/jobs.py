@@ -1,6 +1,6 @@
-"""The two composed jobs: enrich keys into records, and clean result rows.
+"""The composed jobs: enrich keys into records, clean result rows, and both on files.
 
-Both write their outputs and return where they went and the counts they
+They write their outputs and return where they went and the counts they
 report. Each expensive intermediate is written once to the run folder (a
 shared location) and re-read, so the outputs that share it do not recompute
 the page parse, and a lost executor only costs the tasks it held.
@@ -18,6 +18,8 @@ from firmkit.functions import rules as R
 from firmkit.operators import enrich as E
 from firmkit.operators import keys as K
 from firmkit.operators import results as Q
+from firmkit.session import materialize
+from firmkit.sources import key_files as KF
 from firmkit.sources import result_csv as C
 
 RECORD_SCHEMA = T.StructType(
@@ -88,3 +90,31 @@ def run_cleaning(rows: DataFrame, out_dir: str, input_paths=(), preview_rows: in
     C.write_csv_new(cleaned.select(*C.RESULT_COLUMNS, "web", "source_file"), out_dir, input_paths)
     preview = [r.asDict() for r in Q.preview_clean(cleaned, preview_rows).collect()]
     return CleanRun(out_dir, audit, preview)
+
+
+@dataclass
+class UpdateRun:
+    results_path: str
+    ok: int
+    total: int
+    audit: dict
+
+
+def update_result_files(spark: SparkSession, key_files: str, result_files: str, pages: DataFrame, out_dir: str,
+                        root: str = R.DIRECTORY_ROOT) -> UpdateRun:
+    """Text files of keys and earlier result CSV files to one new folder of normalised results.
+
+    Every line of ``key_files`` is a key; blank ones are dropped. Records of the keys that
+    resolve join the rows of ``result_files``; all are audited, normalised and written as
+    CSV. The input files stay as they are.
+    """
+    keys = K.submitted_keys(KF.read_key_files(spark, key_files)).select("pib")
+    outcomes = materialize(E.key_outcomes(keys, pages, root).select("status", *E.RECORD_COLUMNS), "file_key_outcomes")
+    counts = outcomes.agg(F.count_if(F.col("status") == "ok").alias("ok"), F.count(F.lit(1)).alias("total")).first()
+    new = outcomes.where("status = 'ok'").select(*C.RESULT_COLUMNS, F.lit(None).cast("string").alias("web"))
+    old = C.read_csv(spark, result_files, columns=Q.VALUE_COLUMNS).select(*Q.VALUE_COLUMNS)
+    rows = old.unionByName(new)
+    audit = Q.quality_audit(rows).first().asDict()
+    results_path = f"{out_dir}/results"
+    C.write_csv_new(Q.normalise(rows), results_path, (key_files, result_files))
+    return UpdateRun(results_path, int(counts["ok"]), int(counts["total"]), audit)

@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from firmkit.functions import rules as R
 from firmkit.operators import companies as CO
 from firmkit.operators import enrich as E
+from firmkit.operators import financials as FI
 from firmkit.operators import history as H
 from firmkit.operators import keys as K
+from firmkit.operators import master as M
 from firmkit.operators import pages as P
 from firmkit.operators import results as Q
 from firmkit.operators import verify as V
 from firmkit.plans import jobs as J
 from firmkit.session import materialize, new_run_dir
 from firmkit.sources import result_csv as C
+from firmkit.sources import stored as ST
 from firmkit.sources import tables as S
 from firmkit.streaming import arrivals as SA
 from firmkit.streaming import jobs as SJ
@@ -231,6 +234,18 @@ def extract_profiles(spark, base):
     return P.profile_records(_pages(spark, base))
 
 
+def rendered_page_text(spark, base):
+    """The seven company fields of every page as a browser showed it after running its scripts."""
+    pages = S.spread(S.read_table(spark, base, "rendered_pages"))
+    no_url = F.lit(None).cast("string")
+    return P.profile_records(pages.withColumns({"url": no_url, "final_url": no_url}))
+
+
+def company_financials(spark, base):
+    """Amounts per company, metric and year from the statement tables of all profile captures."""
+    return FI.company_financials(_pages(spark, base))
+
+
 # --- enrichment -------------------------------------------------------------------
 
 def key_status(spark, base):
@@ -363,8 +378,22 @@ def conflicting_field_values(spark, base):
 
 
 def merge_results_by_pib(spark, base):
-    """Upsert of all result rows into a company table keyed by pib (written)."""
-    return _write_read(spark, Q.merge_results_by_pib(S.result_rows(spark, base)), "merge_results_by_pib")
+    """Company table keyed by pib, kept between merges: first one half of the result files, then the other."""
+    path, rows = new_run_dir(spark, "merge_results_by_pib"), S.result_rows(spark, base)
+    for half in (0, 1):
+        batch = rows.where(F.pmod(F.xxhash64("source_file"), F.lit(2)) == half)
+        ST.update_stored(spark, path, Q.BY_SOURCE, lambda stored, batch=batch: Q.merge_by_source(stored, batch))
+    return Q.companies_by_pib(ST.read_stored(spark, path, Q.BY_SOURCE))
+
+
+def company_master(spark, base):
+    """One best record per company: earlier results, then the records of fresh pages merged into them."""
+    path = new_run_dir(spark, "company_master")
+    earlier = Q.clean_results(S.result_rows(spark, base)).withColumnRenamed("written_at", "updated_at")
+    fresh = Q.normalise(_lookups(spark, base).where("status = 'ok'")).withColumn("web", F.lit(None).cast("string"))
+    for batch in (earlier, fresh.withColumnRenamed("profile_fetched_at", "updated_at")):
+        ST.update_stored(spark, path, M.STATES, lambda stored, batch=batch: M.merge_companies(stored, batch))
+    return M.company_records(ST.read_stored(spark, path, M.STATES))
 
 
 def result_csv_roundtrip(spark, base):

@@ -16,7 +16,11 @@ from firmkit.session import materialize
 
 
 def read_key_files(spark: SparkSession, path: str) -> DataFrame:
-    """Columns: batch_name, line_no, value, submitted_at (file modification time)."""
+    """Columns: line_id, batch_name, line_no, value, submitted_at (file modification time).
+
+    ``line_id`` is made from the file's path and the line number, so it stays the
+    same however the file is split.
+    """
     raw = spark.read.option("encoding", "UTF-8").text(path).select(
         F.col("value"),
         F.col("_metadata.file_name").alias("batch_name"),
@@ -35,9 +39,11 @@ def read_key_files(spark: SparkSession, path: str) -> DataFrame:
     splits = splits.select(
         "file_path", "block_start", "base", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
     )
+    line_no = (F.col("offset") + F.col("rid") - F.col("base") + 1).cast("int")
     return raw.join(splits, ["file_path", "block_start"]).select(
+        F.xxhash64("file_path", line_no).alias("line_id"),
         "batch_name",
-        (F.col("offset") + F.col("rid") - F.col("base") + 1).cast("int").alias("line_no"),
+        line_no.alias("line_no"),
         "value",
         "submitted_at",
     )

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 RESULT_COLUMNS = ("pib", "naziv", "email", "telefon", "kd", "prihod", "broj_zaposlenih", "grad")
 
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -45,7 +45,7 @@ def _same_path(a: str, b: str) -> bool:
 
 def append_csv(df: DataFrame, path: str) -> None:
     """Append part files with a header to ``path``; earlier files stay as they are."""
-    df.write.mode("append").options(**_WRITE_OPTIONS).csv(path)
+    df.write.mode("append").options(**WRITE_OPTIONS).csv(path)
 
 
 def write_csv_new(df: DataFrame, path: str, input_paths=()) -> None:
@@ -53,7 +53,7 @@ def write_csv_new(df: DataFrame, path: str, input_paths=()) -> None:
     for p in input_paths:
         if _same_path(p, path):
             raise ValueError(f"refusing to overwrite the input folder {path}")
-    df.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns=RESULT_COLUMNS, schema: T.StructType | None = None) -> DataFrame:
