@@ -1,9 +1,10 @@
 """Licence notices in documents, by likeness to licence templates.
 
-Passages (lines, paragraphs and the whole text) and templates are reduced to
-sets of word bigrams and compared by the Dice coefficient. Two sets can only
-reach a coefficient if their sizes are close enough, so a passage meets just
-the templates whose size allows a match.
+Windows of a document and templates are reduced to sets of word bigrams and
+compared by the Dice coefficient. A window as long as its template can only reach a
+coefficient if it holds some of the template's bigrams, however they are chosen: the
+size of both sets bounds how many may be missing. So each template is looked up by
+that many of its rarest-looking bigrams, and only the windows around them are compared.
 """
 
 from __future__ import annotations
@@ -11,25 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence identifiers and the notices by which works are put under them.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-)
+from firmkit.llm.licence_notices import NOTICES
+from firmkit.session import materialize
+
+#: Windows are put in cells of this many words to find those that overlap.
+CELL = 256
 
 
 def _words(text: Column) -> Column:
@@ -37,41 +24,58 @@ def _words(text: Column) -> Column:
 
 
 def _bigrams(words: Column) -> Column:
-    """Distinct pairs of neighbouring words, hashed; none for fewer than two words."""
+    """Pairs of neighbouring words, hashed, in order; none for fewer than two words."""
 
     def pairs(known: Column) -> Column:
         first = F.slice(known, 1, F.greatest(F.size(known) - 1, F.lit(0)))
-        return F.array_distinct(F.transform(first, lambda word, i: F.xxhash64(word, F.get(known, i + 1))))
+        return F.transform(first, lambda word, i: F.xxhash64(word, F.get(known, i + 1)))
 
     # The outer transform binds the words, which would be split anew for each pair otherwise.
     return F.get(F.transform(F.array(words), pairs), 0)
 
 
-def scan_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, min_dice: float = 0.75) -> DataFrame:
+def _best_of_overlapping(windows: DataFrame, same: list[str]) -> DataFrame:
+    """Windows without those that overlap a better one with equal ``same`` columns."""
+    cells = F.explode(F.sequence(F.floor(F.col("start") / CELL), F.floor((F.col("end") - 1) / CELL))).alias("cell")
+    rank = F.struct("dice", "template_id", "start").alias("rank")
+    better = windows.select(*same, F.col("start").alias("from"), F.col("end").alias("to"), rank, cells)
+    own = windows.select("*", rank.alias("own_rank"), cells)
+    beaten = own.join(better, [*same, "cell"]).where("from < end and start < to and rank > own_rank")
+    return windows.join(beaten.select("doc_id", "template_id", "start").distinct(), ["doc_id", "template_id", "start"], "left_anti")
+
+
+def scan_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = NOTICES, min_dice: float = 0.75) -> DataFrame:
     """Licences that documents mention: ``doc_id``, ``licence``, ``dice``, ``passages``.
 
-    One row per document and licence with a passage that reaches ``min_dice``
-    with one of its templates: the highest coefficient and the number of such
-    passages. Null and empty texts and passages of one word match nothing;
-    repeated rows count their passages together. ``templates`` is a short list
-    that is sent to every task.
+    One row per document and licence with a window that reaches ``min_dice`` with
+    one of its templates: the highest coefficient and the number of places. A
+    place counts for the template that it is most like. Null and empty texts and
+    texts of one word match nothing; repeated rows count once. ``templates`` is
+    a short list that is sent to every task.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(list(templates), "licence string, notice string").select("licence", _bigrams(_words(F.col("notice"))).alias("template"))
-    size = F.size("template")
-    # 2 min(a, b) / (a + b) bounds the coefficient of sets of sizes a and b.
-    fitting = F.sequence(F.ceil(size * min_dice / (2 - min_dice)).cast("int"), F.floor(size * (2 - min_dice) / min_dice).cast("int"))
-    by_size = known.where(size > 0).select("licence", "template", F.explode(fitting).alias("size"))
-
-    lines, paragraphs = F.split("text", "\n"), F.split("text", r"\n\s*\n")
-    passages = docs.select("doc_id", F.explode(F.array_distinct(F.concat(lines, paragraphs, F.array("text")))).alias("passage"))
-    # A bigram takes three characters at least; longer words only make a passage of few bigrams longer.
-    sets = passages.where(F.length("passage") >= 3).select("doc_id", _bigrams(_words(F.col("passage"))).alias("bigrams"))
-    sets = sets.select("doc_id", "bigrams", F.size("bigrams").alias("size"))
-    compared = sets.join(F.broadcast(by_size), "size")
-    dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (F.size("bigrams") + F.size("template"))
-    found = compared.select("doc_id", "licence", "bigrams", dice.alias("dice")).where(F.col("dice") >= min_dice)
-    # Notices of one family differ in a word or two: a passage counts for the closest template.
-    best = F.max(F.struct("dice", "licence"))
-    found = found.groupBy("doc_id", F.xxhash64("bigrams").alias("passage")).agg(best.alias("best")).select("doc_id", "best.*")
-    return found.groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"), F.count(F.lit(1)).alias("passages"))
+    numbered = [(number, *template) for number, template in enumerate(templates)]
+    known = spark.createDataFrame(numbered, "template_id int, licence string, notice string")
+    known = known.select("template_id", "licence", _words(F.col("notice")).alias("words")).where(F.size("words") > 1)
+    known = known.select("template_id", "licence", "words", _bigrams(F.col("words")).alias("template"))
+    # Long words are rarer: pairs of these are looked up first.
+    placed = F.transform("template", lambda pair, i: F.struct((-F.length(F.get("words", i)) - F.length(F.get("words", i + 1))).alias("length"), pair.alias("pair"), i.alias("offset")))
+    size = F.size(F.array_distinct("template"))
+    # With i common pairs of sets of sizes n and m, i <= m: 2i / (n + m) >= d needs i >= dn / (2 - d).
+    # Of all places but those that may be missing, one is left in any window.
+    enough = F.size("template") - F.ceil(size * min_dice / (2 - min_dice)).cast("int") + 1
+    seeds = known.select("template_id", "licence", "template", F.explode(F.slice(F.array_sort(placed), 1, enough)).alias("seed"))
+    seeds = seeds.select("template_id", "licence", "template", "seed.pair", "seed.offset")
+
+    hashed = docs.select("doc_id", _bigrams(_words(F.col("text"))).alias("bigrams")).where(F.size("bigrams") > 0)
+    pairs = hashed.select("doc_id", "bigrams", F.posexplode("bigrams").alias("at", "pair"))
+    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
+    window = F.array_distinct(F.slice("bigrams", start + 1, F.size("template")))
+    common = lambda own: 2 * F.size(F.array_intersect(own, "template")) / (F.size(own) + F.size(F.array_distinct("template")))
+    dice = F.get(F.transform(F.array(window), common), 0)
+    hits = pairs.join(F.broadcast(seeds), "pair").select("doc_id", "template_id", "licence", start.alias("start"), (start + F.size("template") + 1).alias("end"), dice.alias("dice"))
+    windows = materialize(hits.where(F.col("dice") >= min_dice).distinct(), "licence-windows")
+
+    # A notice also matches a few words further on, and notices of one family differ in a word or two.
+    places = _best_of_overlapping(_best_of_overlapping(windows, ["doc_id", "template_id"]), ["doc_id"])
+    return places.groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"), F.count(F.lit(1)).alias("passages"))
