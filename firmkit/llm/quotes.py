@@ -10,7 +10,7 @@ Following these links gives each message its conversation and its place in it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmkit.session import materialize
@@ -44,34 +44,57 @@ def _thread(lines: Column, below: int, deepest: Column | None = None) -> Column:
     return F.xxhash64(F.array_join(texts, "\n"))
 
 
+def _latest_before(offered: DataFrame, asked: DataFrame, blocks: int) -> DataFrame:
+    """For each row asked, ``latest``: the largest smaller id offered with the same ``kind`` and ``passage``.
+
+    Ids are cut into ranges of about equal size. Only messages of one range are
+    sorted together; from earlier ranges comes their largest id. So a text that
+    very many messages share does not gather in one task.
+    """
+    events = offered.select("kind", "passage", "message_id", F.lit(True).alias("offer")).unionByName(asked.select("kind", "passage", "message_id", F.lit(False).alias("offer")))
+    events = events.where("passage is not null and message_id is not null").repartitionByRange(blocks, "message_id")
+    events = materialize(events.withColumn("block", F.spark_partition_id()), "quoted-passages").distinct()
+    offer = F.when(F.col("offer"), F.col("message_id"))
+    earlier = Window.partitionBy("kind", "passage").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    tops = events.groupBy("kind", "passage", "block").agg(F.max(offer).alias("top")).withColumn("top", F.max("top").over(earlier))
+    # What is asked comes before what the same message offers.
+    inside = Window.partitionBy("kind", "passage", "block").orderBy("message_id", "offer").rowsBetween(Window.unboundedPreceding, -1)
+    near = events.withColumn("near", F.max(offer).over(inside)).where("not offer")
+    return near.join(tops, ["kind", "passage", "block"]).select("kind", "message_id", F.coalesce("near", "top").alias("latest"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """``message_id``, ``parent_id`` and the ``text`` without quotations.
 
     The parent is the message quoted at the first level. A message whose whole
-    text, quotations included, is quoted goes before one that is quoted without its
-    deepest levels, and that before one of which only the own words are. Of several equal ones the smallest id counts, and a parent always has a
-    smaller id than its answer. Null and empty texts quote nothing and are never
-    quoted; messages without a parent have null. Repeated rows repeat.
+    text, quotations included, is quoted goes before one that is quoted without
+    its deepest levels, and that before one of which only the own words are. Of
+    several equal ones the latest before the answer counts, by id. Null and empty
+    texts quote nothing and are never quoted; messages without a parent have null.
+    A message without an id has no parent and is none. Repeated rows repeat.
     """
     parsed = messages.select("message_id", _levels(F.col("text")).alias("lines"))
+    speaks, answers = (F.array_contains(F.transform("lines", lambda line: line["level"]), level) for level in (0, 1))
+    levels = F.array_sort(F.array_distinct(F.transform("lines", lambda line: line["level"])))
     marked = parsed.select(
         "message_id",
         F.array_join(F.transform(F.filter("lines", lambda line: line["level"] == 0), lambda line: line["text"]), "\n").alias("text"),
-        F.when(F.exists("lines", lambda line: line["level"] == 0), F.xxhash64(_passage(F.col("lines"), lambda line: line["level"] == 0))).alias("own"),
-        F.when(F.exists("lines", lambda line: line["level"] == 0), _thread(F.col("lines"), 0)).alias("whole"),
-        F.when(F.exists("lines", lambda line: line["level"] == 0), F.transform(F.array_sort(F.array_distinct(F.transform("lines", lambda line: line["level"]))), lambda level: _thread(F.col("lines"), 0, level))).alias("threads"),
-        F.when(F.exists("lines", lambda line: line["level"] == 1), F.xxhash64(_passage(F.col("lines"), lambda line: line["level"] == 1))).alias("quoted"),
-        F.when(F.exists("lines", lambda line: line["level"] == 1), _thread(F.col("lines"), 1)).alias("quoted_whole"),
+        F.when(speaks, F.xxhash64(_passage(F.col("lines"), lambda line: line["level"] == 0))).alias("own"),
+        F.when(speaks, _thread(F.col("lines"), 0)).alias("whole"),
+        F.when(speaks, F.transform(levels, lambda level: _thread(F.col("lines"), 0, level))).alias("threads"),
+        F.when(answers, F.xxhash64(_passage(F.col("lines"), lambda line: line["level"] == 1))).alias("quoted"),
+        F.when(answers, _thread(F.col("lines"), 1)).alias("quoted_whole"),
     )
     marked = materialize(marked, "quotations")
-    linked = marked.drop("threads")
-    threads = marked.select("message_id", F.explode("threads").alias("thread"))
-    for offered, key, quoted, found in ((marked, "whole", "quoted_whole", "by_whole"), (threads, "thread", "quoted_whole", "by_thread"), (marked, "own", "quoted", "by_own")):
-        # One row per text: a first message that very many conversations share is joined once.
-        firsts = offered.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(quoted)).agg(F.min("message_id").alias(found))
-        linked = linked.join(firsts, quoted, "left")
-    earlier = [F.when(F.col(found) < F.col("message_id"), F.col(found)) for found in ("by_whole", "by_thread", "by_own")]
-    return linked.select("message_id", F.coalesce(*earlier).alias("parent_id"), "text")
+    # Kinds of likeness, the surest first: all of the text, its upper levels, its own words.
+    passages = lambda found: F.explode(F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(passage).alias("passage")) for kind, passage in found.items()))).alias("p")
+    threads = marked.select("message_id", F.lit(1).alias("kind"), F.explode("threads").alias("passage"))
+    offered = marked.select("message_id", passages({0: "whole", 2: "own"})).select("message_id", "p.*").unionByName(threads)
+    asked = marked.select("message_id", passages({0: "quoted_whole", 1: "quoted_whole", 2: "quoted"})).select("message_id", "p.*")
+    blocks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    latest = _latest_before(offered, asked, blocks).where("latest is not null")
+    parents = latest.groupBy("message_id").agg(F.min_by("latest", "kind").alias("parent_id"))
+    return marked.select("message_id", "text").join(parents, "message_id", "left").select("message_id", "parent_id", "text")
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from firmkit.llm import byte_bpe, decontamination, licences, near_duplicates, quality, quotes, repeated_windows, simhash, suffix_dedup, toxicity
+from firmkit.llm import byte_bpe, decontamination, licence_notices, licences, near_duplicates, quality, quotes, repeated_windows, simhash, suffix_dedup, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -183,10 +183,68 @@ def test_benchmark_items_with_substitutions(spark):
         assert found == {(1, 7, 1.0), (2, 7, 0.93)}
 
 
+def test_parts_of_benchmark_items(spark):
+    # Made-up words; odd rows and columns named like the operator's own.
+    rng = random.Random(1)
+    item, short = [f"w{rng.randint(0, 99999)}" for _ in range(59)], [f"v{i}" for i in range(15)]
+    rows = [
+        (1, " ".join(["x", "y", *item[5:45], "z"])), (2, " ".join([*item[:30], "new", *item[30:]])),
+        (3, " ".join("o" if i in (4, 9, 13) else word for i, word in enumerate(short))), (4, " ".join(item[:20])),
+        (5, None), (6, "word " * 20000 + " ".join(item)), (6, "word " * 20000 + " ".join(item)),
+    ]
+    docs = spark.createDataFrame([(*row, 0, 0) for row in rows], "doc_id long, text string, item_id long, seed long")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(short))], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, round(r.share, 2), r.longest) for r in decontamination.find_benchmark_items(docs, benchmark).collect())
+    assert found == [(1, 7, 0.68, 40), (2, 7, 1.0, 30), (3, 8, 0.8, 12), (6, 7, 1.0, 59)]
+    assert {r.doc_id for r in decontamination.without_benchmark_items(docs, benchmark).collect()} == {4, 5}
+    assert decontamination.find_benchmark_items(docs.limit(0), benchmark).isEmpty()
+    assert decontamination.find_benchmark_items(docs, benchmark.limit(0)).isEmpty()
+
+
 def test_licences(spark):
-    rows = [(1, "Code.\nReleased under the MIT License.\nMore."), (2, "This work is licensed under the GNU General Public License, version 3"), (3, "The licence of poets"), (4, None), (5, "")]
-    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.licence, r.dice) for r in found} == {(1, "MIT", 1.0), (2, "GPL-3.0", 1.0)}
+    notice = dict(reversed(licence_notices.NOTICES))
+    gpl3 = next(text for name, text in licence_notices.NOTICES if name == "GPL-3.0" and "redistribute" in text)
+    mit = next(text for name, text in licence_notices.NOTICES if name == "MIT" and "sublicense" in text)
+    filler = "some words about code and poems that nobody licenses " * 400
+    rows = [
+        (1, "Code.\nReleased under the MIT License.\nMore."), (2, "This work is licensed under the GNU General Public License, version 3"),
+        (3, "The licence of poets"), (4, None), (5, ""), (6, "licence"),
+        (7, f"{filler} {mit.lower()} {filler}\n{gpl3.replace('This program', 'Foo')}"),
+        (8, "Released under the MIT License. Licensed under CC BY 4.0. Released under the MIT License."),
+        (9, f"All of it is, as we said before, {notice['ISC']}"), (9, f"All of it is, as we said before, {notice['ISC']}"),
+    ]
+    docs = spark.createDataFrame([(*row, 0, "x") for row in rows], "doc_id long, text string, start int, licence string")
+    found = {(r.doc_id, r.licence): (r.dice > 0.9, r.passages) for r in licences.scan_licences(docs).collect()}
+    assert found == {
+        (1, "MIT"): (True, 1), (2, "GPL-3.0"): (True, 1), (7, "MIT"): (True, 1), (7, "GPL-3.0"): (True, 1),
+        (8, "MIT"): (True, 2), (8, "CC-BY-4.0"): (True, 1), (9, "ISC"): (True, 1),
+    }
+
+
+def test_licences_equal_a_search_of_all_windows(spark):
+    rng = random.Random(7)
+    words = [w for _, text in licence_notices.NOTICES for w in re.findall(r"[a-z0-9]+", text.lower())]
+    rows = []
+    for i in range(60):  # notices with words lost or replaced, among words of notices
+        text = re.findall(r"[a-z0-9]+", rng.choice(licence_notices.NOTICES)[1].lower())
+        text = [rng.choice(words) if rng.random() < 0.08 else w for w in text if rng.random() > 0.03]
+        rows.append((i, " ".join(rng.choices(words, k=9) + text + rng.choices(words, k=9))))
+    best = {}
+    for i, text in rows:
+        own = text.split()
+        for name, notice in licence_notices.NOTICES:
+            parts = re.findall(r"[a-z0-9]+", notice.lower())
+            template = set(zip(parts, parts[1:]))
+            for a in range(len(own) - 1):
+                window = own[a : a + len(parts)]
+                pairs = set(zip(window, window[1:]))
+                best[i] = max(best.get(i, 0), 2 * len(pairs & template) / (len(pairs) + len(template)))
+    found = {}
+    for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r.doc_id] = max(found.get(r.doc_id, 0), r.dice)
+    # The windows compared are those at which a looked-up pair has its place: few others are better.
+    assert set(found) <= {i for i in best if best[i] >= 0.75}
+    assert len(found) >= 0.9 * sum(value >= 0.75 for value in best.values())
 
 
 def test_conversations(spark):
@@ -196,7 +254,7 @@ def test_conversations(spark):
         (4, "Shall we meet?"), (5, "No.\n> shall we meet?"), (6, None), (7, ""), (8, "> lost text\nHm."),
     ]
     found = {r.message_id: (r.parent_id, r.conversation_id, r.depth, r.text) for r in quotes.build_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
-    assert found[2] == (1, 1, 1, "Yes.") and found[3] == (2, 1, 2, "Where?") and found[5][:3] == (1, 1, 1)
+    assert found[2] == (1, 1, 1, "Yes.") and found[3] == (2, 1, 2, "Where?") and found[5][:3] == (4, 4, 1)
     assert found[4][:3] == found[4][:0] + (None, 4, 0) and found[8] == (None, 8, 0, "Hm.") and found[6][0] is None
 
 
@@ -211,6 +269,24 @@ def test_equal_replies_are_told_apart_by_what_they_quote(spark):
     assert {r.message_id: (r.conversation_id, r.depth) for r in found} == {i: (i // 10 * 10, i % 10) for i, _ in rows}
 
 
+def test_answers_go_to_the_latest_earlier_message(spark):
+    # Invented messages: conversations that open alike, a text that many share, odd rows.
+    rows = []
+    for first in range(0, 400, 10):
+        rows += [(first + 1, "Hello"), (first + 2, "Hi.\n> Hello"), (first + 3, "So?\n> Hi.\n>> Hello")]
+    rows += [rows[5], (None, "Hello"), (None, "Who?\n> Hello"), (500, "> " + "long " * 30000 + "\nYes."), (499, "long " * 30000)]
+    messages = spark.createDataFrame([(*row, 0, "x") for row in rows], "message_id long, text string, block int, key string")
+    found = quotes.build_conversations(messages).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        if r.message_id is None:
+            assert r.parent_id is None
+        elif r.message_id < 400:
+            assert (r.conversation_id, r.depth) == (r.message_id // 10 * 10 + 1, r.message_id % 10 - 1)
+        else:
+            assert r.conversation_id == 499
+
+
 def test_classifiers_on_held_out_labels(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     docs, labels = spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/labels.parquet")
