@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from firmkit.functions import rules as R
 from firmkit.operators import companies as CO
+from firmkit.operators import discover as D
 from firmkit.operators import enrich as E
 from firmkit.operators import financials as FI
 from firmkit.operators import history as H
 from firmkit.operators import keys as K
 from firmkit.operators import master as M
+from firmkit.operators import names as N
 from firmkit.operators import pages as P
 from firmkit.operators import results as Q
 from firmkit.operators import verify as V
@@ -304,6 +306,23 @@ def verified_companies(spark, base):
     return V.verified_companies(_submitted(spark, base), S.captured_pages(spark, base))
 
 
+def discover_companies(spark, base):
+    """Companies within reach of the submitted keys over links between profiles.
+
+    Tax IDs found but not submitted yet are written as a key file, and profiles
+    without a capture as a list of URLs to fetch.
+    """
+    found = _write_read(spark, D.discover_companies(_submitted(spark, base), S.captured_pages(spark, base)), "discover_companies")
+    found.where("not submitted").select("pib").distinct().write.text(new_run_dir(spark, "discovered_keys"))
+    found.where("not captured").select("url").write.text(new_run_dir(spark, "urls_to_capture"))
+    return found
+
+
+def tax_ids_by_name(spark, base):
+    """For each company name in the results, the tax IDs of the profiles with the most similar name."""
+    return N.tax_ids_by_name(S.result_rows(spark, base), S.captured_pages(spark, base))
+
+
 def profile_key_mismatch(spark, base):
     """ok keys whose profile never shows the key; written to a review folder."""
     pages = S.captured_pages(spark, base)
