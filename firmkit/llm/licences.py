@@ -65,14 +65,15 @@ def scan_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = NOTI
     # Of all places but those that may be missing, one is left in any window.
     enough = F.size("template") - F.ceil(size * min_dice / (2 - min_dice)).cast("int") + 1
     seeds = known.select("template_id", "licence", "template", F.explode(F.slice(F.array_sort(placed), 1, enough)).alias("seed"))
-    seeds = seeds.select("template_id", "licence", "template", "seed.pair", "seed.offset")
+    seeds = seeds.select("template_id", "licence", "template", size.alias("distinct"), "seed.pair", "seed.offset")
 
-    hashed = docs.select("doc_id", _bigrams(_words(F.col("text"))).alias("bigrams")).where(F.size("bigrams") > 0)
-    pairs = hashed.select("doc_id", "bigrams", F.posexplode("bigrams").alias("at", "pair"))
+    hashed = docs.select("doc_id", _bigrams(_words(F.col("text"))).alias("bigrams"))
+    # The outer form keeps Spark from making the bigrams once more, to filter texts without any.
+    pairs = hashed.select("doc_id", "bigrams", F.posexplode_outer("bigrams").alias("at", "pair"))
+    # No lambda functions here: Spark would copy the whole text's bigrams for each hit before it calls them.
     start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
     window = F.array_distinct(F.slice("bigrams", start + 1, F.size("template")))
-    common = lambda own: 2 * F.size(F.array_intersect(own, "template")) / (F.size(own) + F.size(F.array_distinct("template")))
-    dice = F.get(F.transform(F.array(window), common), 0)
+    dice = 2 * F.size(F.array_intersect(window, "template")) / (F.size(window) + F.col("distinct"))
     hits = pairs.join(F.broadcast(seeds), "pair").select("doc_id", "template_id", "licence", start.alias("start"), (start + F.size("template") + 1).alias("end"), dice.alias("dice"))
     windows = materialize(hits.where(F.col("dice") >= min_dice).distinct(), "licence-windows")
 
