@@ -94,6 +94,15 @@ def _ranges(docs: DataFrame, parts: int) -> list[int]:
     return sorted(set(found.cuts or []))
 
 
+def _cuts_below(place: Column, cuts: list[int]) -> Column:
+    """Number of the sorted ``cuts`` that are smaller than ``place``, by binary search."""
+    if not cuts:
+        return F.lit(0)
+    known = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(F.get(known, found + step - 1) < place, found + step).otherwise(found))
+
+
 def fingerprint_with_neighbours(docs: DataFrame, parts: int | None = None) -> DataFrame:
     """Fingerprints of every text, of an edited version, and their likeness.
 
@@ -111,15 +120,15 @@ def fingerprint_with_neighbours(docs: DataFrame, parts: int | None = None) -> Da
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(last)).cast("long").alias("place"), F.coalesce("text", F.lit("")).alias("text"))
     cuts = _ranges(texts.select(F.col("place").alias("doc_id")), max(2, parts))
     # Part 0 holds the largest ids. The ids are cut into ranges, so neighbours meet without a sort of everything.
-    ranges = F.lit(len(cuts)) - sum((F.when(F.col("place") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    dealt = texts.withColumn("part", ranges.cast("int"))
+    dealt = texts.withColumn("part", len(cuts) - _cuts_below(F.col("place"), cuts))
     # Each part ends with a guest, the first document of the next part that has any.
-    firsts = sorted(dealt.groupBy("part").agg(F.max("place").alias("place")).collect())
-    guests = {row.place: firsts[i - 1].part for i, row in enumerate(firsts)}
-    hosts = F.create_map(*(F.lit(x) for pair in guests.items() for x in pair)) if guests else F.create_map(F.lit(0), F.lit(0))
+    firsts = dealt.groupBy("part").agg(F.max("place").alias("place"))
+    before, last_part = F.lag("part").over(Window.orderBy("part")), F.max("part").over(Window.partitionBy())
+    hosts = firsts.select("place", F.coalesce(before, last_part).alias("host"))
     own = F.struct(F.col("part").alias("part"), F.lit(False).alias("guest"))
-    copies = F.when(F.col("place").isin(list(guests)), F.array(own, F.struct(hosts[F.col("place")].alias("part"), F.lit(True).alias("guest")))).otherwise(F.array(own))
-    placed = dealt.select("doc_id", "place", "text", F.explode(copies).alias("copy")).select("doc_id", "place", "text", "copy.part", "copy.guest")
+    copies = F.when(F.col("host").isNull(), F.array(own)).otherwise(F.array(own, F.struct(F.col("host").alias("part"), F.lit(True).alias("guest"))))
+    hosted = dealt.join(F.broadcast(hosts), "place", "left")
+    placed = hosted.select("doc_id", "place", "text", F.explode(copies).alias("copy")).select("doc_id", "place", "text", "copy.part", "copy.guest")
     order = Window.partitionBy("part").orderBy("guest", F.desc("place"), "text")
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.left("text", F.length("text") - third), F.left(F.coalesce(F.lead("text").over(order), F.lit("")), third))

@@ -156,6 +156,12 @@ def test_simhash(docs):
     assert marks[33, 0].fingerprint == "0" * 32
 
 
+def test_simhash_deals_documents_into_very_many_ranges(spark):
+    docs = spark.createDataFrame([(7 * i, f"text {i} of {i % 10}") for i in range(1500)], "doc_id long, text string")
+    few, many = (sorted(map(tuple, simhash.fingerprint_with_neighbours(docs, parts=n).collect())) for n in (2, 1500))
+    assert len(many) == 1500 and many == few
+
+
 def test_byte_bpe_round_trip(spark, docs):
     import tiktoken
 
