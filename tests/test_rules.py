@@ -1,8 +1,10 @@
 """Value tables for the native rules, odd values included."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from firmkit.functions import markup
 from firmkit.functions import rules as R
 from firmkit.operators import extract as X
 
@@ -117,3 +119,11 @@ def test_first_phone(spark, text, want):
 ])
 def test_activity_code(spark, text, want):
     assert apply(spark, X.activity_code, [text]) == [want]
+
+
+def test_pages_of_one_batch_are_parsed_a_few_at_a_time():
+    pages = [None if i % 7 == 0 else f"<h1>Company {i}</h1><a href='/firma/{i}'>profile</a>" for i in range(500)]
+    base = ["http://example.com/"] * len(pages)
+    pieces = list(markup._parse_batch.func(iter([(pa.array(pages, pa.string()), pa.array(base))])))
+    assert max(map(len, pieces)) <= markup.PAGES_AT_ONCE
+    assert [row for piece in pieces for row in piece.to_pylist()] == [markup.parse_page(*page) or markup._EMPTY for page in zip(pages, base)]
