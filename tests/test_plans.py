@@ -70,3 +70,14 @@ def test_page_scans_are_spread_alike(spark, data_dir):
     for df in (pages, pages.repartition(3 * partitions, "page_id")):
         assert S.spread(df).rdd.getNumPartitions() == P.parse_partitions(df) == partitions
     assert S.spread(pages, partitions=5).rdd.getNumPartitions() == 5
+
+
+def test_repeated_keys_stay_spread(spark):
+    from datetime import datetime
+
+    from firmkit.operators import keys as K
+
+    lines = [(i, f"file {i % 3}", i // 3, f"{i % 40:08d}", datetime(2024, 1, 1)) for i in range(60)]
+    found = K.repeated_keys(K.read_keys(spark.createDataFrame(lines, "line_id long, batch_name string, line_no int, value string, submitted_at timestamp")))
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {tuple(r)[:3] for r in found.collect()} == {(f"{i:08d}", 2, 2) for i in range(20)}
