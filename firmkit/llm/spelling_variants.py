@@ -60,6 +60,15 @@ def count_words(docs: DataFrame, min_length: int = 6) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _joined(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """A join by shuffle. All tables here grow with the words.
+
+    Their size is judged by that of compressed files, far below what a broadcast copy
+    takes in the driver and every executor.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def _node(path: Column, depth: Column) -> Column:
     """Name of the node that the first letters of a path lead to."""
     letters = F.substring(path, F.lit(1), depth)
@@ -78,7 +87,7 @@ def _trie(words: DataFrame, min_length: int) -> tuple[DataFrame, DataFrame]:
     steps = steps.select("path", "depth", _node(path, depth).alias("node"), F.substring(path, depth + 1, F.lit(1)).alias("letter"))
     parting = steps.groupBy("node").agg(F.min("letter").alias("a"), F.max("letter").alias("b")).where("a < b").select("node")
     next_depth = F.lead("depth").over(Window.partitionBy("path").orderBy("depth"))
-    nodes = materialize(steps.join(parting, "node").withColumn("next_depth", next_depth), "trie-nodes")
+    nodes = materialize(_joined(steps, parting, "node").withColumn("next_depth", next_depth), "trie-nodes")
     size = F.coalesce(F.col("next_depth"), F.length(path)) - depth
     last = F.col("next_depth").isNull()
     edges = nodes.select("node", "letter", F.substring(path, depth + 1, size).alias("letters"), F.when(~last, _node(path, F.col("next_depth"))).alias("child"), F.when(last, path).alias("end"))
@@ -110,7 +119,7 @@ def one_edit_neighbours(words: DataFrame, min_length: int = 6) -> DataFrame:
     after = F.substring(path, depth + 2, F.lit(1))
     # The other word holds a later letter here, or lacks this one; the reverse cases are the same pairs from the other word.
     replaced, dropped = (F.col("own_letter") != "") & (letter > F.col("own_letter")), (F.col("own_letter") != "") & (letter == after) & (letter != F.col("own_letter"))
-    parted = own.join(edges, "node").where(replaced | dropped)
+    parted = _joined(own, edges, "node").where(replaced | dropped)
     edits = F.array_compact(F.array(F.when(replaced, F.substring("letters", F.lit(2), F.length("letters"))), F.when(dropped, F.col("letters"))))
     states = parted.select("path", (depth + 1).alias("position"), "child", "end", F.explode(edits).alias("letters"))
     ended = []
@@ -121,7 +130,7 @@ def one_edit_neighbours(words: DataFrame, min_length: int = 6) -> DataFrame:
         if frontier.isEmpty():
             break
         frontier = frontier.withColumn("letter", F.substring(path, F.col("position") + 1, F.lit(1)))
-        states = frontier.join(edges, ["node", "letter"])
+        states = _joined(frontier, edges, "node", "letter")
     pairs = ended[0]
     for more in ended[1:]:
         pairs = pairs.unionByName(more)
@@ -139,7 +148,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = materialize(forms.select("word", F.col("form").alias("root")), "word-roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        step = materialize(roots.join(further, "root", "left"), "word-roots")
+        step = materialize(_joined(roots, further, "root", how="left"), "word-roots")
         roots = step.select("word", F.coalesce("further", "root").alias("root"))
         if step.where("further is not null").isEmpty():
             return roots
@@ -156,10 +165,10 @@ def group_variants(counts: DataFrame, min_length: int = 6, min_count: int = 5, t
     ``n_near``, ``form_n``. An empty table gives an empty result.
     """
     words = materialize(counts.where((F.col("n") >= min_count) & (F.length("word") >= min_length)).select("word", "n"), "counted-words")
-    near = one_edit_neighbours(words, min_length).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = _joined(one_edit_neighbours(words, min_length), words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = near.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    found = words.join(best, "word", "left")
+    found = _joined(words, best, "word", how="left")
     is_form = -F.col("best.less") >= times * F.col("n")
     found = materialize(found.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(is_form, F.col("best.near")).alias("form"), F.when(is_form, -F.col("best.less")).alias("form_n")), "word-forms")
     roots = _roots(found.where("form is not null"))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return _joined(found, roots, "word", how="left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

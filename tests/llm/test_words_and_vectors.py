@@ -113,3 +113,10 @@ def test_hard_negatives(spark, monkeypatch, rows_of_a_tile):
     found = hard_negatives.mine_hard_negatives(table, table.vec_id % 50 == 0).collect()
     assert {tuple(row) for row in found} == want and len(found) == len(want)
     assert hard_negatives.mine_hard_negatives(table.limit(0), table.vec_id % 50 == 0).isEmpty()
+
+
+def test_spelling_variants_send_no_table_of_words_to_every_executor(spark):
+    counts = spark.createDataFrame([("example", 90), ("exampel", 5), ("exmple", 6), ("another", 7)], "word string, n long")
+    found = spelling_variants.group_variants(counts)
+    assert {r.word: r.form for r in found.collect()} == {"example": None, "exampel": None, "exmple": "example", "another": None}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
