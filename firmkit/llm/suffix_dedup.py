@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmkit.llm import exchange as ex
-from firmkit.llm.textbytes import byte_hashes, document_slices, joined, prefix_sums, release_memory, string_hash
+from firmkit.llm.textbytes import byte_hashes, document_slices, joined, mix, prefix_sums, release_memory, string_hash
 
 SEED = 20
 #: Longest run of string starts in one segment.
@@ -79,7 +79,8 @@ class _Block:
             runs = np.minimum(np.repeat(runs, pieces) - RUN * step, RUN)
             at.append(heads + begin)
             size.append(runs)
-            least.append(smallest[heads])
+            # The smallest of many hashes are small numbers; mixed again, they spread over all buckets.
+            least.append(mix(smallest[heads]))
             full.append(string_hash(sums, heads, heads + runs + length - 1))
             owner.append(text[heads])
         none = np.empty(0, np.int64)

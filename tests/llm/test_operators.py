@@ -7,9 +7,10 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from firmkit.llm import byte_bpe, decontamination, licence_notices, licences, near_duplicates, quality, quotes, repeated_windows, simhash, suffix_dedup, toxicity
+from firmkit.llm import byte_bpe, decontamination, exchange, licence_notices, licences, near_duplicates, quality, quotes, repeated_windows, simhash, suffix_dedup, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -143,6 +144,13 @@ def test_near_duplicates_among_documents_of_one_template(spark, tile, monkeypatc
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(docs).collect()} == group
 
 
+def test_segments_are_dealt_evenly():
+    rng = random.Random(3)
+    table = pa.table({"doc_id": range(50), "text": ["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(50)]})
+    counts = np.bincount(exchange.bucket_of(suffix_dedup._Block(table, 50).least, 16).astype(int), minlength=16)
+    assert counts.max() < 2 * counts.mean()
+
+
 def test_simhash(docs):
     rows = sorted(((i, text or "") for i, text in made_up_rows()), reverse=True)
     found = simhash.fingerprint_with_neighbours(docs, parts=4)
