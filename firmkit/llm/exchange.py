@@ -46,49 +46,38 @@ def messages(rows: list[tuple[int, int, int, bytes]]) -> pa.Table:
     return pa.Table.from_arrays([pa.array(column, kind.type) for column, kind in zip(zip(*rows), _SCHEMA)] if rows else [pa.array([], f.type) for f in _SCHEMA], schema=_SCHEMA)
 
 
-def questions(block: int, hashes: np.ndarray, buckets: int, short: bool, kind: int = 0) -> pa.Table:
-    """Messages that ask which hashes repeat; a hash that stands in ``hashes`` more than once is sent twice.
-
-    Messages of kind 1 name hashes that the block finds crowded.
-    """
+def questions(block: int, hashes: np.ndarray, buckets: int, short: bool) -> pa.Table:
+    """Messages that ask which hashes repeat; a hash that stands in ``hashes`` more than once is sent twice."""
     keys = np.sort(short_key(hashes, buckets) if short else hashes)
     keys = keys[np.r_[True, keys[1:] != keys[:-1]] | np.r_[False, True, keys[2:] != keys[:-2]][: len(keys)]] if len(keys) else keys
     to = (keys >> _HALF) if short else bucket_of(keys, buckets)
     cuts = np.searchsorted(to, np.arange(buckets + 1, dtype=np.uint64))
-    return messages([(block, kind, b, keys[x:y].astype("<u4" if short else "<u8").tobytes()) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x])
-
+    return messages([(block, 0, b, keys[x:y].astype("<u4" if short else "<u8").tobytes()) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x])
 
-def repeated(asked: DataFrame, short: bool, often: int = 0) -> DataFrame:
-    """Answers to :func:`questions`: the keys that were sent more than once (kind 0).
 
-    With ``often``, answers of kind 1 hold those sent at least so many times,
-    or named as crowded by any block.
-    """
+def repeated(asked: DataFrame, short: bool) -> DataFrame:
+    """Answers to :func:`questions`: the keys that were sent more than once."""
     size = "<u4" if short else "<u8"
 
     def find(table: pa.Table) -> pa.Table:
-        rows, bucket, asked, crowded = [], table["bucket"][0].as_py(), [], [np.empty(0, size)]
-        for block, kind, data in zip(*(table[c].to_pylist() for c in ("block", "kind", "data"))):
-            own = np.frombuffer(data, size)
-            crowded.append(own) if kind else asked.append((block, own))
+        rows, bucket = [], table["bucket"][0].as_py()
+        asked = [(block, np.frombuffer(data, size)) for block, data in zip(table["block"].to_pylist(), table["data"].to_pylist())]
         keys, counts = np.unique(np.concatenate([own for _, own in asked]), return_counts=True)
-        crowded = np.unique(np.concatenate(crowded))
-        for kind, found in [(0, keys[counts >= 2]), *[(1, np.union1d(keys[counts >= often], crowded))] * bool(often)]:
-            for block, own in asked:
-                if len(found) and len(hits := own[found[np.minimum(np.searchsorted(found, own), len(found) - 1)] == own]):
-                    rows.append((block, kind, bucket, np.unique(hits).tobytes()))
+        found = keys[counts >= 2]
+        for block, own in asked:
+            if len(hits := own[among(own, found)]):
+                rows.append((block, 0, bucket, np.unique(hits).tobytes()))
         return messages(rows)
 
     return asked.groupBy("bucket").applyInArrow(find, MESSAGE)
 
 
-def answers(table: pa.Table, kind: int, short: bool) -> np.ndarray:
-    """All keys of the answers of one kind that a block got, sorted."""
+def answers(table: pa.Table, short: bool) -> np.ndarray:
+    """All keys of the answers that a block got, sorted."""
     parts = [np.empty(0, np.uint64)]
-    for k, bucket, data in zip(*(table[c].to_pylist() for c in ("kind", "bucket", "data"))):
-        if k == kind:
-            keys = np.frombuffer(data, "<u4" if short else "<u8").astype(np.uint64)
-            parts.append(keys | (np.uint64(bucket) << _HALF) if short else keys)
+    for bucket, data in zip(table["bucket"].to_pylist(), table["data"].to_pylist()):
+        keys = np.frombuffer(data, "<u4" if short else "<u8").astype(np.uint64)
+        parts.append(keys | (np.uint64(bucket) << _HALF) if short else keys)
     return np.sort(np.concatenate(parts))
 
 

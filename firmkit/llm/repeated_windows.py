@@ -63,7 +63,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, blocks: int | Non
         at = _anchors(sums, position, left, anchor)
         keys = ex.short_key(string_hash(sums, at, at + anchor), buckets)
         shared = np.zeros(len(position) + PERIOD + 1, np.int32)
-        shared[at[ex.among(keys, ex.answers(found, 0, short=True))] + 1] = 1
+        shared[at[ex.among(keys, ex.answers(found, short=True))] + 1] = 1
         shared = np.cumsum(shared)
         starts = np.flatnonzero((left >= window) & (shared[PERIOD : PERIOD + len(position)] > shared[: len(position)]))
         return parts, starts, string_hash(sums, starts, starts + window)
@@ -80,7 +80,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, blocks: int | Non
         data, starts, ends, sums, firsts, position, left = _windows(table, window)
         long_enough = np.flatnonzero(left >= window)
         hashes = string_hash(sums, long_enough, long_enough + window)
-        gone = ex.cover(long_enough[ex.among(hashes, ex.answers(found, 0, short=False))], window, len(starts))
+        gone = ex.cover(long_enough[ex.among(hashes, ex.answers(found, short=False))], window, len(starts))
         removed = np.r_[0, np.cumsum(gone)][firsts]
         # The byte after each word is white space: it becomes the space that joins the kept ones.
         text = data.copy()

@@ -1,18 +1,18 @@
 """Removing later copies of byte strings by sorting the suffixes of a corpus.
 
-The suffixes are sorted in buckets. All strings of ``length``
-bytes with the same smallest ``SEED``-byte hash share a bucket, so equal ones
-meet; runs of neighbouring strings with the same smallest hash travel as one
-segment of text. Only segments whose smallest hash occurs in more than one
-document travel at all. A bucket sorts the suffixes of its segments by their
+Texts are cut into segments: runs of neighbouring strings of ``length`` bytes with
+the same smallest hash of a seed, a shorter string in them. Equal strings have equal
+seeds. Blocks of documents first name the content of each segment by a hash. Where an
+earlier document holds the same content, the whole segment is covered and its text
+stays where it is. Text travels only for the first document of each content, and only
+if its seed stands in other contents too, as at the ends of a common passage.
+
+These segments meet in a bucket by their seed, which sorts their suffixes by their
 first ``length`` bytes. The longest match of a suffix with an earlier document is
 with the previous or the next one of a smaller document in this order; where it
-reaches ``length`` bytes, the document drops what the match covers.
-
-The same segment in many documents of a block travels once, for its first
-document: every later one is covered whole. Segments of a hash that very many
-blocks hold are cut into single strings, dealt by their whole content, so that
-a passage of very many documents does not gather in one bucket.
+reaches ``length`` bytes, the document drops what the match covers. Segments of a seed
+with very many contents are cut into single strings, dealt by their whole content,
+so that they do not gather in one bucket.
 """
 
 from __future__ import annotations
@@ -26,19 +26,49 @@ from pyspark.sql.types import StructType
 from firmkit.llm import exchange as ex
 from firmkit.llm.textbytes import byte_hashes, document_slices, joined, mix, prefix_sums, release_memory, string_hash
 
+#: Shortest seed. Seeds take half of a string, as shorter ones repeat by chance in a large corpus.
 SEED = 20
 #: Longest run of string starts in one segment.
 RUN = 64
-#: Times a smallest hash is sent before its segments are cut into single strings. It
-#: is high, as single strings carry their text each; it bounds what gathers in a
-#: bucket by the segments of so many blocks.
+#: Contents of a seed from which its segments are cut into single strings. It is high,
+#: as single strings carry their text each.
 OFTEN = 2000
-#: Different segments with one smallest hash in a block from which it is cut so, too:
-#: at the ends of a passage that many documents hold, each adds a segment of its own.
+#: Contents of a seed in one block from which it is cut so, too; a block names no more of them.
 CROWDED = 16
 #: Suffixes that are sorted at a time.
 AT_ONCE = 250_000
 _LAST_ID = np.iinfo(np.int64).max
+_LOW = np.uint64(0xFFFFFFFF)
+#: What becomes of a segment: it stays, an earlier document covers it, its text is compared whole or cut.
+_STAYS, _COVERED, _WHOLE, _CUT = range(4)
+
+
+def _heads(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return new
+
+
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of 64-bit numbers, each in as few bytes as the range of its numbers needs."""
+    parts = [np.int64(len(columns[0])).tobytes()]
+    for numbers in columns:
+        above = numbers - numbers.min()
+        width = (int(above.max()).bit_length() + 7) // 8
+        parts += [np.array([numbers.min(), width], np.uint64).tobytes(), above.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()]
+    return b"".join(parts)
+
+
+def _unpacked(data: bytes) -> list[np.ndarray]:
+    count, at, columns = int(np.frombuffer(data, np.int64, 1)[0]), 8, []
+    while at < len(data):
+        least, width = np.frombuffer(data, np.uint64, 2, at)
+        above = np.zeros((count, 8), np.uint8)
+        above[:, : int(width)] = np.frombuffer(data, np.uint8, count * int(width), at + 16).reshape(count, -1) if width else 0
+        columns.append(above.view(np.uint64).ravel() + least)
+        at += 16 + count * int(width)
+    return columns
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -51,14 +81,14 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class _Block:
-    """Documents of a block, in order of their ids, cut into runs of string starts with one smallest hash."""
+    """Documents of a block, in order of their ids, cut into segments, in order of their bucket, seed, content and document."""
 
-    def __init__(self, table: pa.Table, length: int):
+    def __init__(self, table: pa.Table, length: int, buckets: int = 1):
         self.order = np.argsort(table["doc_id"].fill_null(_LAST_ID).to_numpy(), kind="stable")
         self.table = table.take(self.order)
         self.ids = self.table["doc_id"].fill_null(_LAST_ID).to_numpy()
         self.data, self.offsets = joined(self.table["text"])
-        self.length = length
+        self.length, self.buckets, seed = length, buckets, max(SEED, length // 2)
         at, size, least, full, owner = [], [], [], [], []
         for first, last in document_slices(self.offsets):
             begin, end = self.offsets[first], self.offsets[last]
@@ -66,7 +96,7 @@ class _Block:
             total = end - begin - length + 1
             if total <= 0:
                 continue
-            smallest = _sliding_min(string_hash(sums, slice(0, end - begin - SEED + 1), slice(SEED, end - begin + 1)), length - SEED + 1)
+            smallest = _sliding_min(string_hash(sums, slice(0, end - begin - seed + 1), slice(seed, end - begin + 1)), length - seed + 1)
             text = np.repeat(np.arange(first, last), np.diff(self.offsets[first : last + 1]))[:total]
             valid = np.arange(begin, begin + total) + length < self.offsets[text + 1]
             heads = np.flatnonzero(np.r_[True, (smallest[1:] != smallest[:-1]) | (text[1:] != text[:-1]) | (valid[1:] != valid[:-1])])
@@ -84,56 +114,87 @@ class _Block:
             full.append(string_hash(sums, heads, heads + runs + length - 1))
             owner.append(text[heads])
         none = np.empty(0, np.int64)
-        self.at, self.size, self.owner = (np.concatenate([none, *x]) for x in (at, size, owner))
-        self.least, self.full = (np.concatenate([none.astype(np.uint64), *x]) for x in (least, full))
-
-    def seeds(self) -> np.ndarray:
-        """Smallest hashes, twice if more than one document of the block has them."""
-        if not len(self.at):
-            return self.least
-        order = np.argsort(self.least, kind="stable")
-        least, ids = self.least[order], self.ids[self.owner[order]]
-        heads = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-        several = np.minimum.reduceat(ids, heads) < np.maximum.reduceat(ids, heads)
-        return np.concatenate([least[heads], least[heads][several]])
-
-    def crowded(self) -> np.ndarray:
-        """Smallest hashes of very many different segments."""
-        order = np.lexsort((self.full, self.least))
-        least, full = self.least[order], self.full[order]
-        new = np.r_[True, (least[1:] != least[:-1]) | (full[1:] != full[:-1])][: len(least)]
-        keys, counts = np.unique(least[new], return_counts=True)
-        return keys[counts >= CROWDED]
-
-    def segments(self, found: pa.Table, buckets: int) -> tuple[np.ndarray, ...]:
-        """Shared segments: start, number of strings, document, bucket, and the first row with the same content.
-
-        Rows are in an order that content and ids alone decide.
+        at, size, owner = (np.concatenate([none, *x]) for x in (at, size, owner))
+        least, full = (np.concatenate([none.astype(np.uint64), *x]) for x in (least, full))
+        keys = ex.short_key(least, buckets)
+        order = np.lexsort((self.ids[owner], full, keys))
+        self.at, self.size, self.owner, self.least, self.full, keys = (x[order] for x in (at, size, owner, least, full, keys))
+        new = _heads(keys, self.full)
+        #: First segment of each content, and the number of each segment's content.
+        self.heads, self.content = np.flatnonzero(new), np.cumsum(new) - 1
+        self.keys = keys[self.heads]
+        self.named = np.arange(len(self.keys)) - np.searchsorted(self.keys, self.keys) < CROWDED
+
+    def contents(self) -> list[tuple[int, bytes]]:
+        """Per bucket: the steps from seed to seed, the hashes and the first documents of the contents.
+
+        48 bits of a hash are enough, as it tells only contents of one seed apart.
+        """
+        heads, keys = self.heads[self.named], self.keys[self.named]
+        cuts = np.searchsorted(keys >> np.uint64(32), np.arange(self.buckets + 1, dtype=np.uint64))
+        return [
+            (b, _packed(np.diff(keys[x:y], prepend=keys[x] & ~_LOW), self.full[heads[x:y]] >> np.uint64(16), self.ids[self.owner[heads[x:y]]].view(np.uint64)))
+            for b, (x, y) in enumerate(zip(cuts, cuts[1:]))
+            if y > x
+        ]
+
+    def segments(self, judged: dict[int, bytes]) -> tuple[np.ndarray, ...]:
+        """String starts that earlier documents cover for certain, and the segments to compare.
+
+        These have a start, a number of strings, a document, a bucket, and the first row
+        with the same content. Rows are in an order that content and ids alone decide.
         """
-        keys = ex.short_key(self.least, buckets)
-        shared = ex.among(keys, ex.answers(found, 0, short=True))
-        at, size, owner, full, least = (x[shared] for x in (self.at, self.size, self.owner, self.full, self.least))
-        often = ex.among(keys[shared], ex.answers(found, 1, short=True))
-        to = ex.bucket_of(least, buckets)
-        if often.any():
-            runs = size[often]
-            single = np.repeat(at[often], runs) + np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
-            whole = np.empty(len(single), np.uint64)
-            starts = self.offsets[np.repeat(owner[often], runs)]
+        # Contents that were not named belong to seeds that are cut.
+        fate = np.full(len(self.heads), _CUT, np.uint8)
+        fate[self.named] = np.frombuffer(b"".join(judged[b] for b in sorted(judged)), np.uint8)
+        fate = fate[self.content]
+        ids = self.ids[self.owner]
+        covered = (fate == _COVERED) | (ids > ids[self.heads[self.content]])
+        sure = _stretches(self.at[covered], self.size[covered])
+        whole, cut = ~covered & (fate == _WHOLE), ~covered & (fate == _CUT)
+        at, size, owner, full = (x[whole] for x in (self.at, self.size, self.owner, self.full))
+        to = ex.bucket_of(self.least[whole], self.buckets)
+        if cut.any():
+            single = _stretches(self.at[cut], self.size[cut])
+            owners = np.repeat(self.owner[cut], self.size[cut])
+            strings = np.empty(len(single), np.uint64)
             for first, last in document_slices(self.offsets):
-                inside = (starts >= self.offsets[first]) & (starts < self.offsets[last])
-                sums = prefix_sums(byte_hashes(self.data[self.offsets[first] : self.offsets[last]]))
-                begin = single[inside] - self.offsets[first]
-                whole[inside] = string_hash(sums, begin, begin + self.length)
-            at = np.concatenate([at[~often], single])
-            size = np.concatenate([size[~often], np.ones(len(single), np.int64)])
-            owner = np.concatenate([owner[~often], np.repeat(owner[often], runs)])
-            full = np.concatenate([full[~often], whole])
-            to = np.concatenate([to[~often], ex.bucket_of(whole, buckets)])
+                inside = (owners >= first) & (owners < last)
+                if inside.any():
+                    sums = prefix_sums(byte_hashes(self.data[self.offsets[first] : self.offsets[last]]))
+                    begin = single[inside] - self.offsets[first]
+                    strings[inside] = string_hash(sums, begin, begin + self.length)
+            at, owner, full = np.concatenate([at, single]), np.concatenate([owner, owners]), np.concatenate([full, strings])
+            size = np.concatenate([size, np.ones(len(single), np.int64)])
+            to = np.concatenate([to, ex.bucket_of(strings, self.buckets)])
         order = np.lexsort((self.ids[owner], full, to))
         at, size, owner, full, to = (x[order] for x in (at, size, owner, full, to))
-        new = np.r_[True, (full[1:] != full[:-1]) | (to[1:] != to[:-1])][: len(at)]
-        return at, size, owner, to, np.flatnonzero(new)[np.cumsum(new) - 1] if len(at) else np.empty(0, np.int64)
+        new = _heads(full, to)
+        return sure, at, size, owner, to, np.flatnonzero(new)[np.cumsum(new) - 1]
+
+
+def _judge(named: list[bytes]) -> list[bytes]:
+    """What becomes of the contents that blocks name to a bucket (:meth:`_Block.contents`), one byte for each."""
+    parts = [_unpacked(data) for data in named]
+    counts = [len(steps) for steps, _, _ in parts]
+    seeds = np.concatenate([np.cumsum(steps) for steps, _, _ in parts]).astype(np.uint32)
+    full = np.concatenate([part for _, part, _ in parts])
+    ids = np.concatenate([part for _, _, part in parts]).view(np.int64)
+    runs = np.flatnonzero(_heads(seeds, np.repeat(np.arange(len(counts)), counts)))
+    runs = np.diff(np.r_[runs, len(seeds)])
+    del parts
+    order = np.lexsort((ids, full, seeds))
+    crowded = np.repeat(runs >= CROWDED, runs)[order]
+    seeds, full, ids = seeds[order], full[order], ids[order]
+    new_seed, new = _heads(seeds), _heads(seeds, full)
+    first = ids[new]
+    # Contents of each seed, and whether they begin in different documents.
+    heads, seed = np.flatnonzero(new_seed[new]), np.cumsum(new_seed) - 1
+    several = np.minimum.reduceat(first, heads) < np.maximum.reduceat(first, heads)
+    cut = (np.diff(np.r_[heads, len(first)]) >= OFTEN) | np.logical_or.reduceat(crowded, np.flatnonzero(new_seed))
+    fate = np.empty(len(order), np.uint8)
+    fate[order] = np.select([ids > first[np.cumsum(new) - 1], cut[seed], several[seed]], [_COVERED, _CUT, _WHOLE], _STAYS)
+    return [part.tobytes() for part in np.split(fate, np.cumsum(counts)[:-1])]
 
 
 def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -245,44 +306,49 @@ def covered_by_earlier_documents(docs: DataFrame, length: int = 50, blocks: int
     """
     if length < SEED + 8:
         raise ValueError(f"length must be at least {SEED + 8} bytes")
-    buckets = 2 * ex.bucket_count(docs)
+    buckets = ex.bucket_count(docs)
     columns = ["doc_id", "text", *["others"] * keep_columns]
     others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text")) or [F.lit(0).alias("none")]).alias("others")
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", others).select(*columns)
-    split = ex.in_blocks(narrow, blocks or buckets, *columns[2:]).groupBy("block")
+    split = ex.in_blocks(narrow, blocks or 2 * buckets, *columns[2:]).groupBy("block")
+
+    def name_contents(table: pa.Table) -> pa.Table:
+        number = table["block"][0].as_py()
+        return ex.messages([(number, 0, bucket, data) for bucket, data in _Block(table, length, buckets).contents()])
+
+    def judge(table: pa.Table) -> pa.Table:
+        return ex.messages([(block, 1, to, data) for block, to, data in zip(table["block"].to_pylist(), table["bucket"].to_pylist(), _judge(table["data"].to_pylist()))])
 
-    def ask_seeds(table: pa.Table) -> pa.Table:
-        number, block = table["block"][0].as_py(), _Block(table, length)
-        return pa.concat_tables([ex.questions(number, block.seeds(), buckets, short=True), ex.questions(number, block.crowded(), buckets, short=True, kind=1)])
+    def answers(found: pa.Table, wanted: int) -> dict[int, bytes]:
+        return {b: d for k, b, d in zip(*(found[c].to_pylist() for c in ("kind", "bucket", "data"))) if k == wanted}
 
     def send_segments(table: pa.Table, found: pa.Table) -> pa.Table:
         """Per bucket: the number of segments, their documents, their sizes, their text."""
         if not (table.num_rows and found.num_rows):
             return ex.messages([])
-        block = _Block(table, length)
-        at, size, owner, to, first = block.segments(found, buckets)
+        block = _Block(table, length, buckets)
+        _, at, size, owner, to, first = block.segments(answers(found, 1))
         rows, new = [], np.flatnonzero(first == np.arange(len(at)))
         for part in np.split(new, np.flatnonzero(np.diff(to[new])) + 1) if len(new) else []:
             text = block.data[_stretches(at[part], size[part] + length - 1)]
             data = np.int64(len(part)).tobytes() + block.ids[owner[part]].tobytes() + size[part].astype(np.uint8).tobytes() + text.tobytes()
-            rows.append((table["block"][0].as_py(), 1, int(to[part[0]]), data))
+            rows.append((table["block"][0].as_py(), 0, int(to[part[0]]), data))
         return ex.messages(rows)
 
     def match(table: pa.Table) -> pa.Table:
         """Per message: one bit for each string, set if an earlier document holds it."""
         bucket = _Bucket(table["data"], length)
         earlier = bucket.earlier()
-        return ex.messages([(block, 4, to, np.packbits(bits).tobytes()) for block, to, bits in zip(table["block"].to_pylist(), table["bucket"].to_pylist(), np.split(earlier, bucket.ends[:-1]))])
+        return ex.messages([(block, 2, to, np.packbits(bits).tobytes()) for block, to, bits in zip(table["block"].to_pylist(), table["bucket"].to_pylist(), np.split(earlier, bucket.ends[:-1]))])
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
         if not table.num_rows:
             return pa.Table.from_arrays([pa.array([], kind) for kind in kinds_of(table)], names=names)
-        block = _Block(table, length)
-        kinds = found["kind"].to_numpy()
-        at, size, owner, to, first = block.segments(found, buckets)
-        masks = {b: np.unpackbits(np.frombuffer(d, np.uint8)) for k, b, d in zip(kinds, found["bucket"].to_pylist(), found["data"].to_pylist()) if k == 4}
+        block = _Block(table, length, buckets)
+        sure, at, size, owner, to, first = block.segments(answers(found, 1))
+        masks = {b: np.unpackbits(np.frombuffer(d, np.uint8)) for b, d in answers(found, 2).items()}
         new = np.flatnonzero(first == np.arange(len(at)))
-        starts = [np.empty(0, np.int64)]
+        starts = [sure]
         for part in np.split(new, np.flatnonzero(np.diff(to[new])) + 1) if len(new) else []:
             strings = _stretches(at[part], size[part])
             bits = masks[int(to[part[0]])][: len(strings)].astype(bool)
@@ -319,9 +385,9 @@ def covered_by_earlier_documents(docs: DataFrame, length: int = 50, blocks: int
     result = StructType().add("doc_id", "long").add("kept", "binary").add("text", "string").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
     result = StructType([*result, *(narrow.schema[c] for c in columns[2:])])
     names = result.names
-    seeds = ex.repeated(split.applyInArrow(ask_seeds, ex.MESSAGE), short=True, often=OFTEN)
-    sent = split.cogroup(seeds.groupBy("block")).applyInArrow(send_segments, ex.MESSAGE)
+    judged = split.applyInArrow(name_contents, ex.MESSAGE).groupBy("bucket").applyInArrow(judge, ex.MESSAGE)
+    sent = split.cogroup(judged.groupBy("block")).applyInArrow(send_segments, ex.MESSAGE)
     matched = sent.groupBy("bucket").applyInArrow(match, ex.MESSAGE)
-    # The answers about the seeds go along, so that the last step finds the same segments.
-    found = matched.unionByName(seeds).groupBy("block")
+    # What was judged goes along, so that the last step finds the same segments.
+    found = matched.unionByName(judged).groupBy("block")
     return split.cogroup(found).applyInArrow(remove, result)

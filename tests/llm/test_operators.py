@@ -151,6 +151,16 @@ def test_segments_are_dealt_evenly():
     assert counts.max() < 2 * counts.mean()
 
 
+def test_copied_segments_send_no_text():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefgh ", k=900)) for _ in range(20)]
+    blocks = [suffix_dedup._Block(pa.table({"doc_id": range(i, i + 20), "text": texts}), 50) for i in (0, 100)]
+    judged = suffix_dedup._judge([block.contents()[0][1] for block in blocks])
+    for block, fate, covered in zip(blocks, judged, (0, 20 * 851)):
+        sure, at, *_ = block.segments({0: fate})
+        assert (len(sure), len(at)) == (covered, 0)
+
+
 def test_simhash(docs):
     rows = sorted(((i, text or "") for i, text in made_up_rows()), reverse=True)
     found = simhash.fingerprint_with_neighbours(docs, parts=4)
