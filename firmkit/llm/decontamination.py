@@ -43,14 +43,22 @@ def _seeds(hashed: DataFrame, keep: list[str]) -> DataFrame:
     return placed.select(*dict.fromkeys([*keep, "at"]), F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
 
 
-def _passage(document: Column, item: Column, shift: Column, min_share: float) -> Column:
+def _stretch(shift: Column) -> Column:
+    """The part of ``hashes`` where an item of ``words`` words would lie, begun at its word ``shift``.
+
+    A hit keeps this instead of the whole document: Spark holds all hits of a document at once.
+    """
+    return F.slice("hashes", F.greatest(shift, F.lit(0)) + 1, F.col("words"))
+
+
+def _passage(stretch: Column, item: Column, shift: Column, min_share: float) -> Column:
     """Places of the item's words that the document has where the item would lie.
 
     All of them if they make ``min_share`` of the item, else those of the best
     passage: an equal word adds one to a passage, another takes away
     ``EQUAL_PER_SUBSTITUTED``, and the highest sum wins.
     """
-    equal = F.filter(F.transform(item, lambda word, i: F.when(F.get(document, i + shift) == word, i)), lambda i: i.isNotNull())
+    equal = F.filter(F.transform(item, lambda word, i: F.when(F.get(stretch, i + F.least(shift, F.lit(0))) == word, i)), lambda i: i.isNotNull())
     zero = F.lit(0)
     start = F.struct(F.lit(-1).alias("last"), zero.alias("first"), zero.alias("sum"), zero.alias("best"), zero.alias("low"), F.lit(-1).alias("high"))
 
@@ -87,15 +95,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     give one result.
     """
     items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("item"))
-    wanted = _seeds(items.select("item_id", F.col("item").alias("hashes")), ["item_id"]).select("seed", "item_id", F.col("at").alias("item_at"))
+    sized = items.select("item_id", F.col("item").alias("hashes"), F.size("item").alias("words"))
+    wanted = _seeds(sized, ["item_id", "words"]).select("seed", "item_id", "words", F.col("at").alias("item_at"))
+    shift = F.col("at") - F.col("item_at")
     hashed = docs.select("doc_id", _word_hashes(F.col("text")).alias("hashes"))
     if wanted.count() <= BROADCAST_SEEDS:
         # The documents stay where they are; each hit is checked on the spot.
-        hits = _seeds(hashed, ["doc_id", "hashes"]).join(F.broadcast(wanted), "seed").join(F.broadcast(items), "item_id")
+        hits = _seeds(hashed, ["doc_id", "hashes"]).join(F.broadcast(wanted), "seed")
+        hits = hits.select("doc_id", "item_id", shift.alias("shift"), _stretch(shift).alias("stretch")).join(F.broadcast(items), "item_id")
     else:
-        narrow = _seeds(hashed, ["doc_id"]).join(wanted, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at"), F.lit(0).alias("item_at"))
-        hits = narrow.distinct().join(hashed, "doc_id").join(items, "item_id")
-    passage = _passage(F.col("hashes"), F.col("item"), F.col("at") - F.col("item_at"), min_share)
+        narrow = _seeds(hashed, ["doc_id"]).join(wanted, "seed").select("doc_id", "item_id", "words", shift.alias("shift")).distinct()
+        hits = narrow.join(hashed, "doc_id").select("doc_id", "item_id", "shift", _stretch(F.col("shift")).alias("stretch")).join(items, "item_id")
+    passage = _passage(F.col("stretch"), F.col("item"), F.col("shift"), min_share)
     passages = hits.select("doc_id", "item_id", F.size("item").alias("words"), passage.alias("places")).where(F.size("places") >= MIN_PASSAGE)
     places = passages.select("doc_id", "item_id", "words", F.size("places").alias("longest"), F.explode("places").alias("place"))
     places = places.groupBy("doc_id", "item_id", "place").agg(F.max("words").alias("words"), F.max("longest").alias("longest"))

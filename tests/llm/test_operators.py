@@ -225,6 +225,16 @@ def test_parts_of_benchmark_items(spark):
     assert decontamination.find_benchmark_items(docs, benchmark.limit(0)).isEmpty()
 
 
+def test_benchmark_items_repeated_in_a_very_long_document(spark):
+    """Hits must not carry the document: 200,000 words for each of some 14,000 hits would fill any heap."""
+    rng = random.Random(12)
+    item = " ".join(f"w{rng.randrange(10**6)}" for _ in range(50))
+    other = [" ".join(f"v{rng.randrange(10**6)}" for _ in range(1950)) for _ in range(100)]
+    docs = spark.createDataFrame([(1, " ".join(f"{item} {text}" for text in other)), (2, " ".join(other))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.find_benchmark_items(docs, benchmark).collect()] == [(1, 7, 1.0, 50)]
+
+
 def test_licences(spark):
     notice = dict(reversed(licence_notices.NOTICES))
     gpl3 = next(text for name, text in licence_notices.NOTICES if name == "GPL-3.0" and "redistribute" in text)
